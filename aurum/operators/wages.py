@@ -55,11 +55,11 @@ def counted_lines(wage_rows: DataFrame) -> DataFrame:
     return wage_rows.join(latest_files(wage_rows).select("file_id"), "file_id", "left_semi")
 
 
-def typed_lines(lines: DataFrame) -> DataFrame:
+def typed_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Wage lines with typed fields.
 
     Columns: file_id, line_no, dataset, year, ref_area, area_prefix, unit_measure, currency,
-    sex, pay_period, price_base, value, obs_status, value_unreadable.
+    sex, pay_period, price_base, value, obs_status, value_unreadable, then ``keep`` as they are.
     """
     raw = F.trim(F.col("OBS_VALUE"))
     value = parse_decimal("OBS_VALUE")
@@ -78,6 +78,7 @@ def typed_lines(lines: DataFrame) -> DataFrame:
         value.alias("value"),
         F.col("OBS_STATUS").alias("obs_status"),
         ((F.coalesce(F.length(raw), F.lit(0)) > 0) & value.isNull()).alias("value_unreadable"),
+        *keep,
     )
 
 

@@ -405,6 +405,11 @@ SELECT country_iso3_code, year, country_name, minimum_wage, average_wage, gdp_pp
            country_name DESC) AS rn
   FROM history_rows) WHERE rn = 1"""
 
+HISTORY_DEDUP_STATE_SQL = (
+    "SELECT country_iso3_code, country_name, year, minimum_wage, average_wage, gdp_ppp_dollars, "
+    "gdp_ppp_per_capita_dollars, current_account_balance_dollars FROM (" + HISTORY_DEDUP_SQL + ")"
+)
+
 HISTORY_GAP_YEARS_SQL = """
 WITH span AS (SELECT country_iso3_code, min(year) AS lo, max(year) AS hi FROM history_rows GROUP BY 1),
 yrs AS (SELECT country_iso3_code, CAST(unnest(range(lo + 1, hi)) AS INTEGER) AS year FROM span WHERE hi - lo > 1)

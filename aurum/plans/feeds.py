@@ -466,3 +466,8 @@ loads AS (
 )
 SELECT l.load_id, l.indicator, l.year, l.loaded_at, l.records, coalesce(ch.changed, 0) AS changed
 FROM loads l LEFT JOIN ch USING (load_id) WHERE year(l.loaded_at) - l.year > 5"""
+
+WAGE_ROWS_STREAM_SQL = (
+    "SELECT file_id, line_no, dataset, year, ref_area, area_prefix, currency, value FROM ("
+    + WAGE_CSV_TYPED_SQL + ")"
+)

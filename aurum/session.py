@@ -6,6 +6,7 @@ folder named by ``spark.checkpoint.dir``, which a cluster points at shared stora
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,14 +42,19 @@ def build_session(master: str | None = None, app_name: str = "aurum", **conf: st
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the setting is missing: a job that needs durable intermediate state must
-    not fall back to a folder that only one machine can see.
+    On a cluster the setting is required: a job that needs durable intermediate state must
+    not fall back to a folder that only one machine can see. A local-mode session, where
+    every task runs on this machine, gets a fresh temporary folder when the setting is unset.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        root = tempfile.mkdtemp(prefix="aurum-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
