@@ -30,8 +30,13 @@ def require_prices(prices: DataFrame, years: list[int]) -> None:
 
 
 def price_of(prices: DataFrame, year: int, column: str) -> Column:
-    """The price of one year as a scalar subquery (NULL when absent)."""
-    return prices.where(F.col("year") == year).select(column).scalar()
+    """The price of one year as a scalar subquery (NULL when absent).
+
+    The subquery selects both prices of the year, so asking for the ounce and the kilogram
+    price of one year plans one identical subquery that Spark evaluates once.
+    """
+    both = prices.where(F.col("year") == year).select(F.struct("usd_per_troy_ounce", "usd_per_kg").alias("p"))
+    return both.scalar().getField(column)
 
 
 # Published column names of the indicator tables; two per-capita names keep the

@@ -31,14 +31,23 @@ PANEL_COLUMNS = {
 _ORDER = ("loaded_at", "load_id", "pos")
 
 
-def keyed_records(records: DataFrame, indicators: list[str] | tuple[str, ...] | None = None) -> DataFrame:
+def keyed_records(
+    records: DataFrame,
+    indicators: list[str] | tuple[str, ...] | None = None,
+    years: list[int] | None = None,
+) -> DataFrame:
     """Records with a usable key: four-digit date and non-blank area.
 
-    Columns: indicator, indicator_name, area, year, value, country_name, loaded_at, load_id, pos.
+    ``indicators`` and ``years`` become filters on the raw columns, which the Parquet reader
+    uses to skip row groups. Columns: indicator, indicator_name, area, year, value,
+    country_name, loaded_at, load_id, pos.
     """
-    df = records.where(is_year_text("date"))
+    df = records
     if indicators is not None:
         df = df.where(F.col("indicator.id").isin(list(indicators)))
+    if years is not None:
+        df = df.where(F.col("date").isin([str(y) for y in years]))
+    df = df.where(is_year_text("date"))
     return df.select(
         F.col("indicator.id").alias("indicator"),
         F.col("indicator.value").alias("indicator_name"),
@@ -68,18 +77,46 @@ def current_values(
     indicators: list[str] | tuple[str, ...] | None = None,
     carry: tuple[str, ...] = ("value",),
     as_of: Column | None = None,
+    years: list[int] | None = None,
 ) -> DataFrame:
     """One row per (indicator, area, year): the current value and the carried columns.
 
     ``as_of`` limits the records to those loaded at or before that instant (a vintage view).
     Columns: indicator, area, year, loaded_at, load_id, pos and the carried columns.
     """
-    df = keyed_records(records, indicators)
+    df = keyed_records(records, indicators, years)
     if as_of is not None:
         df = df.where(F.col("loaded_at") <= as_of)
     return latest_by(df, ["indicator", "area", "year"], _ORDER, list(carry))
 
 
+def year_pair(
+    records: DataFrame,
+    year: int,
+    indicators: list[str] | tuple[str, ...] | None = None,
+    carry: tuple[str, ...] = ("value",),
+) -> DataFrame:
+    """Current value of ``year`` and of ``year - 1`` per (indicator, area), in one pass.
+
+    One aggregation keyed by (indicator, area) picks both years' winners with conditional
+    maxima, so the records are scanned and shuffled once (no self-join). One row per key
+    with a current value for ``year``; previous_value is NULL when ``year - 1`` has none.
+    Columns: indicator, area, year, the carried columns, previous_value.
+    """
+    df = keyed_records(records, indicators, [year, year - 1])
+    order = [F.col(c) for c in _ORDER]
+    cur = F.max(F.when(F.col("year") == year, F.struct(*order, *[F.col(c) for c in carry]))).alias("_c")
+    prev = F.max(F.when(F.col("year") == year - 1, F.struct(*order, F.col("value")))).alias("_p")
+    g = df.groupBy("indicator", "area").agg(cur, prev).where(F.col("_c").isNotNull())
+    return g.select(
+        "indicator",
+        "area",
+        F.lit(year).alias("year"),
+        *[F.col(f"_c.{c}").alias(c) for c in carry],
+        F.col("_p.value").alias("previous_value"),
+    )
+
+
 def year_snapshot(values: DataFrame, year: int) -> DataFrame:
     """Current values of ``year`` beside the same key's current value of ``year - 1``.
 

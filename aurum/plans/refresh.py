@@ -149,11 +149,12 @@ def publish_to_database(
         "average_wage": published.average_wage_in_gold(spark, base_dir, year),
     }
     restated_path = f"{folder}/history_in_gold"
-    published.country_history_in_gold(spark, base_dir, year).write.partitionBy("country_name").parquet(restated_path)
-    restated = spark.read.parquet(restated_path)
     # One table per published area: the names come from the area dimension (a few hundred at
     # most), and each table reads only its own partition of the restated history.
     slugs = sorted(r["slug"] for r in in_scope_areas(Inputs(spark, base_dir).areas()).select("slug").collect())
+    restated = published.country_history_in_gold(spark, base_dir, year).where(F.col("country_name").isin(slugs))
+    restated.repartition("country_name").write.partitionBy("country_name").parquet(restated_path)
+    restated = spark.read.parquet(restated_path)
     for slug in slugs:
         tables[f'"{slug}_data"'] = restated.where(F.col("country_name") == slug)
     if url.startswith("jdbc:derby:"):

@@ -19,10 +19,9 @@ from aurum.sources.tables import Inputs
 DEFAULT_YEAR = 2024
 
 
-def yoy_rows(values: DataFrame, year: int) -> DataFrame:
+def yoy_rows(snap: DataFrame) -> DataFrame:
     """Year snapshot with change: indicator, country_iso3_code, country_region,
     latest_value, previous_value, percentage_change."""
-    snap = records.year_snapshot(values, year)
     return snap.select(
         "indicator",
         F.col("area").alias("country_iso3_code"),
@@ -35,8 +34,7 @@ def yoy_rows(values: DataFrame, year: int) -> DataFrame:
 
 def core_yoy(spark: SparkSession, base_dir: str, year: int, indicators=CORE_INDICATORS) -> DataFrame:
     iv = Inputs(spark, base_dir).indicator_values()
-    vals = records.current_values(iv, indicators, carry=("value", "country_name"))
-    return yoy_rows(vals.where(F.col("year").isin(year, year - 1)), year)
+    return yoy_rows(records.year_pair(iv, year, indicators, carry=("value", "country_name")))
 
 
 def indicator_yoy(spark: SparkSession, base_dir: str, indicator: str = GDP_PPP, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -73,10 +71,7 @@ def indicator_rule_counts(spark: SparkSession, base_dir: str, year: int = DEFAUL
 def indicator_yoy_all(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Year-Y snapshot with prior-year change for every indicator in the landed records."""
     iv = Inputs(spark, base_dir).indicator_values()
-    vals = records.current_values(iv, None, carry=("value", "indicator_name")).where(
-        F.col("year").isin(year, year - 1)
-    )
-    snap = records.year_snapshot(vals, year)
+    snap = records.year_pair(iv, year, None, carry=("value", "indicator_name"))
     return snap.select(
         "indicator",
         "indicator_name",
@@ -214,7 +209,7 @@ def economic_panel(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR)
     avgs = wages.wages_with_fx(inp.wage_rows(), r, wages.AVERAGE_WAGE, year).select(
         F.col("REF_AREA").alias("_avg_area"), safe_div("OBS_VALUE", "EXCHANGE_RATE").alias("average_wage")
     )
-    vals = records.current_values(inp.indicator_values(), CORE_INDICATORS).where(F.col("year") == year)
+    vals = records.current_values(inp.indicator_values(), CORE_INDICATORS, years=[year])
     wide = core_wide(vals).drop("year")
     panel = mins.join(avgs, mins["REF_AREA"] == avgs["_avg_area"], "left")
     panel = panel.join(wide, panel["REF_AREA"] == wide["area"], "left")
