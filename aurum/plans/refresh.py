@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aurum.operators import gold, history, prices
+from aurum.operators import gold, history, prices, quality
 from aurum.operators.dims import in_scope_areas
 from aurum.plans import feeds, published, snapshots
 from aurum.plans.snapshots import DEFAULT_YEAR
@@ -160,3 +160,40 @@ def publish_to_database(
     if url.startswith("jdbc:derby:"):
         properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver", **(properties or {})}
     return writers.outcomes_frame(spark, writers.write_jdbc_tables(tables, url, properties))
+
+
+def write_silver_tables(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR, database: str | None = None) -> DataFrame:
+    """Write the five silver tables as catalog tables tagged ``quality = silver``.
+
+    A rerun for the same year overwrites them. Returns the rule counts, with rules named by
+    metric: rows failing each not-null rule per indicator table, and the wage rule per dataset.
+    """
+    prefix = f"{database}." if database else ""
+    ind = snapshots.core_yoy(spark, base_dir, year)
+    tables = {}
+    for code, stem in published.INDICATOR_TABLES.items():
+        rows = ind.where(F.col("indicator") == code)
+        tables[f"{prefix}{stem}_silver"] = quality.keep_passing(rows, snapshots.silver_rules()).drop("indicator")
+    wage = snapshots.wage_silver(spark, base_dir, year)
+    for code, stem in published.WAGE_TABLES.items():
+        tables[f"{prefix}{stem}_silver"] = wage.where(F.col("dataset") == code).drop("dataset")
+    writers.write_catalog_tables(tables, {"quality": "silver"})
+    counts = quality.rule_counts(
+        ind, snapshots.silver_rules(), ["indicator"]
+    ).select(
+        "indicator",
+        F.concat(
+            F.element_at(
+                F.create_map(*[x for kv in published.INDICATOR_TABLES.items() for x in map(F.lit, kv)]),
+                F.col("indicator"),
+            ),
+            F.lit("_"),
+            F.col("rule"),
+        ).alias("rule"),
+        "passed",
+        "failed",
+    )
+    wages_counts = snapshots.wage_rule_counts(spark, base_dir, year).select(
+        F.col("dataset").alias("indicator"), "rule", "passed", "failed"
+    )
+    return counts.unionByName(wages_counts)
