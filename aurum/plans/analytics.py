@@ -335,7 +335,7 @@ def currency_union_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-# Reference statements (DuckDB) at the default parameters.
+# DuckDB statements of the same results, at the default parameters.
 _DEC = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
 
 WAGE_SERIES_FILTER_SQL = "WITH " + WAGE_LINES + """

@@ -260,7 +260,7 @@ def late_loads(spark: SparkSession, base_dir: str, lag_years: int = 5) -> DataFr
     )
 
 
-# Reference statements (DuckDB) at the default parameters.
+# DuckDB statements of the same results, at the default parameters.
 _SPOT = """
 sq AS (
   SELECT quote_id, CAST(year(requested_at) AS INTEGER) AS year, requested_at,

@@ -135,7 +135,7 @@ def top_areas_by_gdp_gold(spark: SparkSession, base_dir: str, top: int = 10) ->
     )
 
 
-# Reference statements (DuckDB) at the default year.
+# DuckDB statements of the same results, at the default year.
 def _indicator_gold_sql(code: str, m: str, prev_dollars: str, gold_oz: str) -> str:
     return (
         "WITH " + CURRENT_VALUES + "," + YEARLY_PRICES + f""",

@@ -222,7 +222,7 @@ def economic_panel(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR)
     )
 
 
-# Reference statements (DuckDB) for the snapshots above, at their default parameters.
+# DuckDB statements of the same results, for the snapshots above, at their default parameters.
 
 _YOY = CURRENT_VALUES + """,
 yoy AS (

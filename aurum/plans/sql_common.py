@@ -1,6 +1,6 @@
 """DuckDB SQL pieces that state, independently of the Spark code, what the jobs return.
 
-Each job module builds its reference statements from these pieces as top-level constants;
+Each job module builds its DuckDB statements from these pieces as top-level constants;
 the tests run them on DuckDB over the same Parquet tables and compare the results.
 """
 

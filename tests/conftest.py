@@ -91,7 +91,7 @@ def assert_rows_match(actual, expected, rel=1e-9):
 
 
 def assert_matches_sql(df, sql, folder, rel=1e-9):
-    """The DataFrame equals the DuckDB reference statement over the same folder."""
+    """The DataFrame equals the DuckDB statement over the same folder."""
     expected = duck_for(folder).execute(sql).fetchall()
     actual = [tuple(r) for r in df.collect()]
     assert_rows_match(actual, expected, rel)

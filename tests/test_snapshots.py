@@ -22,6 +22,6 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_snapshot_matches_reference_sql(spark, job, sql, folder):
+def test_snapshot_matches_duckdb_sql(spark, job, sql, folder):
     base = data_folder(folder)
     assert_matches_sql(job(spark, base), sql, base)
