@@ -138,21 +138,24 @@ def pair_with_previous_year(cur: DataFrame, prev: DataFrame, by: list[str]) -> D
     return cur.join(prev, cond, "left")
 
 
-def wages_with_fx(wage_rows: DataFrame, rates: DataFrame, dataset: str, year: int) -> DataFrame:
-    """Annual current-price wages of ``dataset`` for ``year`` with prior-year values and both rates.
+def wages_with_fx_datasets(wage_rows: DataFrame, rates: DataFrame, datasets, year: int) -> DataFrame:
+    """Annual current-price wages of several datasets for ``year``, with prior-year values and rates.
 
-    Each year-Y line pairs with every Y-1 line of equal REF_AREA; each year keeps its own
-    unit's currency and rate. Columns: REF_AREA, UNIT_MEASURE, SEX, OBS_VALUE, OBS_STATUS,
+    One scan of the wage lines serves every dataset. Each year-Y line pairs with every Y-1
+    line of the same dataset and equal REF_AREA; each year keeps its own unit's currency and
+    rate. Columns: dataset, REF_AREA, UNIT_MEASURE, SEX, OBS_VALUE, OBS_STATUS,
     PREVIOUS_YEAR_OBS_VALUE, PREVIOUS_YEAR_EXCHANGE_RATE, EXCHANGE_RATE.
     """
-    lines = wage_lines(wage_rows, [dataset], [year, year - 1])
+    lines = wage_lines(wage_rows, list(datasets), [year, year - 1])
     cur = with_rate(lines.where(F.col("year") == year), rates)
     prev = with_rate(lines.where(F.col("year") == year - 1), rates, prefix="prev_").select(
+        F.col("dataset").alias("_p_dataset"),
         F.col("ref_area").alias("_p_ref_area"),
         F.col("value").alias("PREVIOUS_YEAR_OBS_VALUE"),
         F.col("prev_rate").alias("PREVIOUS_YEAR_EXCHANGE_RATE"),
     )
-    return pair_with_previous_year(cur, prev, []).select(
+    return pair_with_previous_year(cur, prev, ["dataset"]).select(
+        "dataset",
         F.col("ref_area").alias("REF_AREA"),
         F.col("unit_measure").alias("UNIT_MEASURE"),
         F.col("sex").alias("SEX"),
@@ -164,6 +167,11 @@ def wages_with_fx(wage_rows: DataFrame, rates: DataFrame, dataset: str, year: in
     )
 
 
+def wages_with_fx(wage_rows: DataFrame, rates: DataFrame, dataset: str, year: int) -> DataFrame:
+    """``wages_with_fx_datasets`` for one dataset, without the dataset column."""
+    return wages_with_fx_datasets(wage_rows, rates, [dataset], year).drop("dataset")
+
+
 def usd(value: str = "OBS_VALUE", rate: str = "EXCHANGE_RATE"):
     """Local-currency amount over its rate, NULL on a NULL or zero rate."""
     return safe_div(value, rate)

@@ -143,11 +143,7 @@ def _wage_snapshot(spark: SparkSession, base_dir: str, year: int, last_non_null:
             F.col("area_code").alias("_ex_code"), F.lit(True).alias("_excluded")
         )
     )
-    parts = [
-        wages.wages_with_fx(inp.wage_rows(), r, d, year).withColumn("dataset", F.lit(d))
-        for d in wages.CORE_DATASETS
-    ]
-    both = parts[0].unionByName(parts[1])
+    both = wages.wages_with_fx_datasets(inp.wage_rows(), r, wages.CORE_DATASETS, year)
     return both.join(excluded, both["REF_AREA"] == excluded["_ex_code"], "left").drop("_ex_code")
 
 
@@ -203,10 +199,11 @@ def economic_panel(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR)
     """
     inp = Inputs(spark, base_dir)
     r = rates(spark, base_dir)
-    mins = wages.wages_with_fx(inp.wage_rows(), r, wages.MINIMUM_WAGE, year).select(
+    both = wages.wages_with_fx_datasets(inp.wage_rows(), r, wages.CORE_DATASETS, year)
+    mins = both.where(F.col("dataset") == wages.MINIMUM_WAGE).select(
         "REF_AREA", safe_div("OBS_VALUE", "EXCHANGE_RATE").alias("minimum_wage")
     )
-    avgs = wages.wages_with_fx(inp.wage_rows(), r, wages.AVERAGE_WAGE, year).select(
+    avgs = both.where(F.col("dataset") == wages.AVERAGE_WAGE).select(
         F.col("REF_AREA").alias("_avg_area"), safe_div("OBS_VALUE", "EXCHANGE_RATE").alias("average_wage")
     )
     vals = records.current_values(inp.indicator_values(), CORE_INDICATORS, years=[year])
