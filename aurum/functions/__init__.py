@@ -15,4 +15,5 @@ from aurum.functions.columns import (
     ratio_change,
     safe_div,
     slug,
+    utc_year,
 )

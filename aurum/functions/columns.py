@@ -87,3 +87,8 @@ def legacy_kg_price_from_ounce(oz: Column | str) -> Column:
 def slug(c: Column | str) -> Column:
     """Table-name slug of a display name: lower-cased, each space replaced by '_'."""
     return F.replace(F.lower(_col(c)), F.lit(" "), F.lit("_"))
+
+
+def utc_year(c: Column | str) -> Column:
+    """Calendar year of a timestamp in UTC, whatever the session time zone."""
+    return F.year(F.to_utc_timestamp(_col(c), F.current_timezone()))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aurum.functions import area_key, is_year_text, kg_price_from_ounce, pct_change
+from aurum.functions import area_key, is_year_text, kg_price_from_ounce, pct_change, utc_year
 from aurum.operators import prices, records, wages
 from aurum.operators.dims import bounded, currency_areas
 from aurum.operators.records import FX_INDICATOR
@@ -14,7 +14,7 @@ from aurum.sources.spot import parse_quotes
 from aurum.plans.sql_common import CURRENT_VALUES, WAGE_LINES, YEARLY_PRICES
 from aurum.sources.tables import Inputs
 
-DEFAULT_AS_OF = "2025-09-01 00:00:00"
+DEFAULT_AS_OF = "2025-09-01 00:00:00+00:00"
 
 
 def spot_quote_parse(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -254,7 +254,7 @@ def late_loads(spark: SparkSession, base_dir: str, lag_years: int = 5) -> DataFr
         F.min("loaded_at").alias("loaded_at"),
         F.count(F.lit(1)).alias("records"),
     )
-    late = loads.where(F.year("loaded_at") - F.col("year") > lag_years)
+    late = loads.where(utc_year("loaded_at") - F.col("year") > lag_years)
     return late.join(changes, "load_id", "left").select(
         "load_id", "indicator", "year", "loaded_at", "records", F.coalesce("changed", F.lit(0)).cast("bigint").alias("changed")
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aurum.functions import kg_price_from_ounce
+from aurum.functions import kg_price_from_ounce, utc_year
 
 
 def parse_quotes(quotes: DataFrame) -> DataFrame:
@@ -27,7 +27,7 @@ def parse_quotes(quotes: DataFrame) -> DataFrame:
     oz = F.when(status == "ok", price)
     return quotes.select(
         "quote_id",
-        F.year("requested_at").alias("year"),
+        utc_year("requested_at").alias("year"),
         "requested_at",
         status.alias("status"),
         oz.alias("usd_per_troy_ounce"),
