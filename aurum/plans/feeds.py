@@ -471,3 +471,15 @@ WAGE_ROWS_STREAM_SQL = (
     "SELECT file_id, line_no, dataset, year, ref_area, area_prefix, currency, value FROM ("
     + WAGE_CSV_TYPED_SQL + ")"
 )
+
+# Every fetch counts for the page stream (not only the latest fetch of each page).
+INDICATOR_PAGES_STREAM_SQL = "WITH " + _PAGES.replace(
+    "SELECT * FROM (\n    SELECT *, row_number() OVER (PARTITION BY indicator_code, request_year, page\n"
+    "                                 ORDER BY fetched_at DESC, page_id DESC) AS rn FROM indicator_pages) WHERE rn = 1",
+    "SELECT * FROM indicator_pages",
+) + """
+SELECT indicator_code, area, request_year, value, page_id FROM (
+  SELECT indicator_code, upper(trim(r.countryiso3code)) AS area, request_year, r.value AS value, page_id,
+         row_number() OVER (PARTITION BY indicator_code, upper(trim(r.countryiso3code)), request_year
+                            ORDER BY fetched_at DESC, page_id DESC, pos DESC) AS rn
+  FROM page_recs WHERE upper(trim(r.countryiso3code)) <> '') WHERE rn = 1"""

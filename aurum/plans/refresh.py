@@ -19,7 +19,7 @@ from aurum.sinks import writers
 from aurum.sources.spot import parse_quotes
 from aurum.sources.tables import Inputs
 
-STEPS = ("prices", "indicator_silver", "wage_silver", "history", "published", "per_area")
+STEPS = ("prices", "records", "quarantine", "indicator_silver", "wage_silver", "history", "published", "per_area")
 
 
 def _complete(spark: SparkSession, path: str) -> bool:
@@ -60,6 +60,13 @@ class Run:
         cand = feeds.quote_candidates(parse_quotes(self.inp.spot_quotes()))
         self.write("prices", {"prices": feeds.append_quotes(table, cand)})
 
+    def records(self) -> None:
+        self.write("records", {"records/indicator_values": feeds.indicator_records_upsert(self.spark, self.base_dir)})
+
+    def quarantine(self) -> None:
+        lines = feeds.wage_lines_quarantine(self.spark, self.base_dir)
+        self.write("quarantine", {"quarantine/wage_lines": lines.where(F.col("reason").isNotNull())})
+
     def indicator_silver(self) -> None:
         silver = snapshots.indicator_silver(self.spark, self.base_dir, self.year)
         self.write(
@@ -118,7 +125,7 @@ def yearly_refresh(
 def yearly_refresh_resume(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """A run stopped after building history, then resumed: earlier outputs are kept, the rest written."""
     out = work_folder(spark, "yearly-run")
-    yearly_refresh(spark, base_dir, year, out, steps=STEPS[:4])
+    yearly_refresh(spark, base_dir, year, out, steps=STEPS[: STEPS.index("history") + 1])
     return yearly_refresh(spark, base_dir, year, out)
 
 

@@ -11,7 +11,7 @@ from tests.conftest import data_folder
 def test_yearly_run_resumes_without_rewriting(spark, scratch_dir):
     base = data_folder("sf0.001")
     out = os.path.join(scratch_dir, "run")
-    first = refresh.yearly_refresh(spark, base, out_dir=out, steps=refresh.STEPS[:4])
+    first = refresh.yearly_refresh(spark, base, out_dir=out, steps=refresh.STEPS[:6])
     assert {r["status"] for r in first.collect()} == {"written"}
     prices_before = spark.read.parquet(os.path.join(out, "prices")).count()
     second = {(r["output"], r["status"]) for r in refresh.yearly_refresh(spark, base, out_dir=out).collect()}
@@ -61,3 +61,24 @@ def test_publish_to_embedded_database_round_trip(spark):
     assert rows["gdp_ppp"] == published.gdp_ppp_in_gold(spark, base).count()
     assert rows["minimum_wage"] == published.minimum_wage_in_gold(spark, base).count()
     assert all(r["error"] is None for r in report.collect())
+
+
+def test_price_table_appends_only_missing_years(spark, scratch_dir):
+    from aurum.plans import feeds
+    from aurum.sinks.prices import append_new_years
+    from aurum.sources.spot import parse_quotes
+    from aurum.sources.tables import read_table
+
+    base = data_folder("sf0.001")
+    path = os.path.join(scratch_dir, "gold_prices")
+    read_table(spark, base, "gold_prices").write.parquet(path)
+    before = spark.read.parquet(path)
+    have = {r["year"] for r in before.select("year").distinct().collect()}
+    cand = feeds.quote_candidates(parse_quotes(read_table(spark, base, "spot_quotes")))
+    want = {r["year"] for r in cand.collect()} - have
+    added = append_new_years(spark, path, cand)
+    assert {r["year"] for r in added.collect()} == want
+    after = spark.read.parquet(path)
+    assert after.count() == before.count() + len(want)
+    assert append_new_years(spark, path, cand).count() == 0
+    assert spark.read.parquet(path).count() == after.count()
