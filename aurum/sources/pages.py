@@ -48,7 +48,8 @@ def classify(pages: DataFrame) -> DataFrame:
 
     is_ok = arr_len.isNotNull() & second_len.isNotNull()
     is_error = ~is_ok & ((arr_len.isNotNull() & has_error(first_keys)) | (obj_keys.isNotNull() & has_error(obj_keys)))
-    is_empty = arr_len.isNotNull() & (arr_len >= 2) & second.isNull()
+    # get_json_object renders a JSON null element as the text 'null'.
+    is_empty = arr_len.isNotNull() & (arr_len >= 2) & (second.isNull() | (second == "null"))
     status = (
         F.when(is_ok, "ok").when(is_error, "error").when(is_empty, "no_records").otherwise("unreadable")
     )
