@@ -7,7 +7,7 @@ all carry Spark's ``_SUCCESS`` marker is kept, the rest are written again in ful
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aurum.operators import gold, history, prices, quality
@@ -35,6 +35,7 @@ class Run:
         self.spark, self.base_dir, self.out, self.year = spark, base_dir, out_dir.rstrip("/"), year
         self.inp = Inputs(spark, base_dir)
         self.report: list[tuple[str, str, int | None, str]] = []
+        self.warnings: dict[str, int] = {}
 
     def path(self, name: str) -> str:
         return f"{self.out}/{name}"
@@ -84,9 +85,14 @@ class Run:
         )
 
     def history(self) -> None:
-        panel = snapshots.economic_panel(self.spark, self.base_dir, self.year)
+        panel = register_panel_view(self.spark, self.base_dir, self.year)
         new_rows = history.new_year_rows(panel, in_scope_areas(self.inp.areas()))
-        self.write("history", {"history": history.merge(self.inp.history_rows(), new_rows)})
+        merged = history.merge(self.inp.history_rows(), new_rows)
+        # The warn-only rule is counted while the table is written, without a second pass.
+        rule = Observation("all_data_exist")
+        self.write("history", {"history": merged.observe(rule, F.count_if(~history.all_metrics_present()).alias("failed"))})
+        if self.report and self.report[-1][3] == "written":
+            self.warnings["all_data_exist"] = rule.get["failed"]
 
     def published(self) -> None:
         p = self.read("prices")
@@ -115,6 +121,15 @@ class Run:
         return self.spark.createDataFrame(self.report, "step string, output string, rows bigint, status string")
 
 
+def register_panel_view(
+    spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR, name: str = "all_countries_metrics_view"
+) -> DataFrame:
+    """Name year Y's economic panel as a temporary view for SQL users; returns the panel."""
+    panel = snapshots.economic_panel(spark, base_dir, year)
+    panel.createOrReplaceTempView(name)
+    return panel
+
+
 def yearly_refresh(
     spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR, out_dir: str | None = None, steps=STEPS
 ) -> DataFrame:

@@ -25,6 +25,17 @@ def test_yearly_run_resumes_without_rewriting(spark, scratch_dir):
     assert gdp.count() == published.gdp_ppp_in_gold(spark, base).count()
 
 
+def test_history_rule_is_counted_while_writing(spark, scratch_dir):
+    from aurum.operators import history as hist
+
+    base = data_folder("odd")
+    run = refresh.Run(spark, base, os.path.join(scratch_dir, "run"), 2024)
+    run.run(["history"])
+    merged = spark.read.parquet(os.path.join(scratch_dir, "run", "history"))
+    assert run.warnings["all_data_exist"] == merged.where(~hist.all_metrics_present()).count()
+    assert spark.table("all_countries_metrics_view").count() >= 0
+
+
 def test_fan_out_writes_each_area_whole(spark, scratch_dir):
     base = data_folder("odd")
     loc = os.path.join(scratch_dir, "fan")
