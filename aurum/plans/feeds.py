@@ -131,14 +131,14 @@ def fx_from_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def indicator_records_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Landed current values with newly parsed page records replacing them key by key.
+def upsert_records(pages: DataFrame, landed_records: DataFrame) -> DataFrame:
+    """Landed current values with parsed page records replacing them key by key.
 
     New records win over landed ones; among new records of a key the latest fetch, then the
-    greatest page id, then the greatest position wins. Columns: indicator, area, year, value, origin.
+    greatest page id, then the greatest position wins. One aggregation over the union, so
+    the merge is a single shuffle. Columns: indicator, area, year, value, origin.
     """
-    inp = Inputs(spark, base_dir)
-    new = page_src.page_records(page_src.latest_fetches(inp.indicator_pages())).select(
+    new = page_src.page_records(page_src.latest_fetches(pages)).select(
         F.col("indicator_code").alias("indicator"),
         area_key("countryiso3code").alias("area"),
         F.col("request_year").alias("year"),
@@ -148,7 +148,7 @@ def indicator_records_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
         "pos",
         "value",
     )
-    landed = records.current_values(inp.indicator_values()).select(
+    landed = records.current_values(landed_records).select(
         "indicator", "area", "year", F.lit(0).alias("_origin"), F.col("loaded_at").alias("fetched_at"),
         F.col("load_id").alias("_id"), "pos", "value",
     )
@@ -166,6 +166,12 @@ def indicator_records_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def indicator_records_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Landed current values with newly parsed indicator pages replacing them key by key."""
+    inp = Inputs(spark, base_dir)
+    return upsert_records(inp.indicator_pages(), inp.indicator_values())
+
+
 def wage_csv_typed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed lines of the counted wage files."""
     lines = wages.typed_lines(wages.counted_lines(Inputs(spark, base_dir).wage_rows()))

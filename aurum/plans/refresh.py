@@ -16,10 +16,11 @@ from aurum.plans import feeds, published, snapshots
 from aurum.plans.snapshots import DEFAULT_YEAR
 from aurum.session import work_folder
 from aurum.sinks import writers
+from aurum.sources.landing import land_feeds
 from aurum.sources.spot import parse_quotes
 from aurum.sources.tables import Inputs
 
-STEPS = ("prices", "records", "quarantine", "indicator_silver", "wage_silver", "history", "published", "per_area")
+STEPS = ("landing", "prices", "records", "quarantine", "indicator_silver", "wage_silver", "history", "published", "per_area")
 
 
 def _complete(spark: SparkSession, path: str) -> bool:
@@ -31,8 +32,9 @@ def _complete(spark: SparkSession, path: str) -> bool:
 class Run:
     """One yearly run writing under ``out_dir``."""
 
-    def __init__(self, spark: SparkSession, base_dir: str, out_dir: str, year: int):
+    def __init__(self, spark: SparkSession, base_dir: str, out_dir: str, year: int, feed: dict | None = None):
         self.spark, self.base_dir, self.out, self.year = spark, base_dir, out_dir.rstrip("/"), year
+        self.feed = feed
         self.inp = Inputs(spark, base_dir)
         self.report: list[tuple[str, str, int | None, str]] = []
         self.warnings: dict[str, int] = {}
@@ -61,8 +63,25 @@ class Run:
         cand = feeds.quote_candidates(parse_quotes(self.inp.spot_quotes()))
         self.write("prices", {"prices": feeds.append_quotes(table, cand)})
 
+    def landing(self) -> None:
+        """Land every page of the configured feeds; skipped when no feed is configured."""
+        if not self.feed:
+            return
+        landed = land_feeds(
+            self.spark, self.feed["requests"], self.feed["transport"], self.feed["base"],
+            **self.feed.get("options", {}),
+        ).withColumn("page_id", F.monotonically_increasing_id())
+        self.write("landing", {"landed/indicator_pages": landed})
+
+    def pages(self) -> DataFrame:
+        """This run's landed pages when it landed any, else the pages landed before."""
+        if self.feed and _complete(self.spark, self.path("landed/indicator_pages")):
+            return self.read("landed/indicator_pages")
+        return self.inp.indicator_pages()
+
     def records(self) -> None:
-        self.write("records", {"records/indicator_values": feeds.indicator_records_upsert(self.spark, self.base_dir)})
+        merged = feeds.upsert_records(self.pages(), self.inp.indicator_values())
+        self.write("records", {"records/indicator_values": merged})
 
     def quarantine(self) -> None:
         lines = feeds.wage_lines_quarantine(self.spark, self.base_dir)
@@ -131,10 +150,19 @@ def register_panel_view(
 
 
 def yearly_refresh(
-    spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR, out_dir: str | None = None, steps=STEPS
+    spark: SparkSession,
+    base_dir: str,
+    year: int = DEFAULT_YEAR,
+    out_dir: str | None = None,
+    steps=STEPS,
+    feed: dict | None = None,
 ) -> DataFrame:
-    """Run the whole yearly job (or the given steps) and report every output written or kept."""
-    return Run(spark, base_dir, out_dir or work_folder(spark, "yearly-run"), year).run(steps)
+    """Run the whole yearly job (or the given steps) and report every output written or kept.
+
+    ``feed`` (transport, base, requests and optional options) makes the run land the feed's
+    pages first and merge their records; without it the run starts from the landed tables.
+    """
+    return Run(spark, base_dir, out_dir or work_folder(spark, "yearly-run"), year, feed).run(steps)
 
 
 def yearly_refresh_resume(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:

@@ -11,7 +11,7 @@ from tests.conftest import data_folder
 def test_yearly_run_resumes_without_rewriting(spark, scratch_dir):
     base = data_folder("sf0.001")
     out = os.path.join(scratch_dir, "run")
-    first = refresh.yearly_refresh(spark, base, out_dir=out, steps=refresh.STEPS[:6])
+    first = refresh.yearly_refresh(spark, base, out_dir=out, steps=refresh.STEPS[: refresh.STEPS.index("history") + 1])
     assert {r["status"] for r in first.collect()} == {"written"}
     prices_before = spark.read.parquet(os.path.join(out, "prices")).count()
     second = {(r["output"], r["status"]) for r in refresh.yearly_refresh(spark, base, out_dir=out).collect()}
@@ -93,3 +93,23 @@ def test_price_table_appends_only_missing_years(spark, scratch_dir):
     assert after.count() == before.count() + len(want)
     assert append_new_years(spark, path, cand).count() == 0
     assert spark.read.parquet(path).count() == after.count()
+
+
+def test_run_lands_configured_feed_first(spark, scratch_dir):
+    import json
+
+    # Made-up replies of a two-page feed, saved in the folder layout the transport reads.
+    replies = os.path.join(scratch_dir, "replies")
+    for p in (1, 2):
+        folder = os.path.join(replies, "indicator_code=EC.GDP.PPP.USD", "request_year=2024", f"page={p}")
+        os.makedirs(folder)
+        body = [{"page": p, "pages": 2}, [{"countryiso3code": f"XZ{p}", "date": "2024", "value": 10.0 * p}]]
+        with open(os.path.join(folder, "part-0.txt"), "w") as f:
+            f.write(json.dumps(body) + "\n")
+    feed = {"transport": "folder", "base": replies, "requests": [("EC.GDP.PPP.USD", 2024)]}
+    out = os.path.join(scratch_dir, "run")
+    refresh.yearly_refresh(spark, data_folder("sf0.001"), out_dir=out, steps=["landing", "records"], feed=feed)
+    assert spark.read.parquet(os.path.join(out, "landed/indicator_pages")).count() == 2
+    recs = spark.read.parquet(os.path.join(out, "records/indicator_values"))
+    got = {r["area"]: (r["value"], r["origin"]) for r in recs.where("area LIKE 'XZ%'").collect()}
+    assert got == {"XZ1": (10.0, "page"), "XZ2": (20.0, "page")}
