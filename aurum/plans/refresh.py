@@ -7,6 +7,8 @@ all carry Spark's ``_SUCCESS`` marker is kept, the rest are written again in ful
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,13 @@ from aurum.sources.spot import parse_quotes
 from aurum.sources.tables import Inputs
 
 STEPS = ("landing", "prices", "records", "quarantine", "indicator_silver", "wage_silver", "history", "published", "per_area")
+# Steps grouped by what they read: each phase only reads the landed tables and the outputs
+# of earlier phases.
+PHASES = (
+    ("landing",),
+    ("prices", "records", "quarantine", "indicator_silver", "wage_silver", "history"),
+    ("published", "per_area"),
+)
 
 
 def _complete(spark: SparkSession, path: str) -> bool:
@@ -45,17 +54,13 @@ class Run:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    def write(self, step: str, tables: dict[str, DataFrame]) -> None:
-        if all(_complete(self.spark, self.path(n)) for n in tables):
-            for n in tables:
-                self.report.append((step, n, self.read(n).count(), "kept"))
-            return
+    def write(self, step: str, tables: dict[str, DataFrame]) -> list[tuple]:
+        """Write the outputs that are not complete yet; returns this step's report entries."""
         todo = {n: df for n, df in tables.items() if not _complete(self.spark, self.path(n))}
-        for o in writers.write_parquet_tables(todo, self.out):
-            self.report.append((step, o.output, o.rows, "written"))
-        for n in tables:
-            if n not in todo:
-                self.report.append((step, n, self.read(n).count(), "kept"))
+        entries = [(step, o.output, o.rows, "written") for o in writers.write_parquet_tables(todo, self.out)] if todo else []
+        entries += [(step, n, self.read(n).count(), "kept") for n in tables if n not in todo]
+        self.report.extend(entries)
+        return entries
 
     # Steps ---------------------------------------------------------------------------
     def prices(self) -> None:
@@ -109,8 +114,10 @@ class Run:
         merged = history.merge(self.inp.history_rows(), new_rows)
         # The warn-only rule is counted while the table is written, without a second pass.
         rule = Observation("all_data_exist")
-        self.write("history", {"history": merged.observe(rule, F.count_if(~history.all_metrics_present()).alias("failed"))})
-        if self.report and self.report[-1][3] == "written":
+        entries = self.write(
+            "history", {"history": merged.observe(rule, F.count_if(~history.all_metrics_present()).alias("failed"))}
+        )
+        if entries and entries[0][3] == "written":
             self.warnings["all_data_exist"] = rule.get["failed"]
 
     def published(self) -> None:
@@ -135,9 +142,19 @@ class Run:
         self.report.append(("per_area", name, rep.agg(F.sum("rows")).first()[0], "written"))
 
     def run(self, steps=STEPS) -> DataFrame:
-        for step in steps:
-            getattr(self, step)()
-        return self.spark.createDataFrame(self.report, "step string, output string, rows bigint, status string")
+        """Run the steps phase by phase; the steps of one phase are independent and run at once."""
+        for phase in PHASES:
+            todo = [s for s in phase if s in steps]
+            if not todo:
+                continue
+            with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+                futures = [pool.submit(getattr(self, s)) for s in todo]
+            errors = [f.exception() for f in futures if f.exception() is not None]
+            if errors:
+                raise errors[0]
+        order = {s: i for i, s in enumerate(STEPS)}
+        rows = sorted(self.report, key=lambda r: (order[r[0]], r[1]))
+        return self.spark.createDataFrame(rows, "step string, output string, rows bigint, status string")
 
 
 def register_panel_view(

@@ -49,6 +49,12 @@ def test_fan_out_writes_each_area_whole(spark, scratch_dir):
     # A rerun overwrites each output whole instead of appending.
     again = refresh.per_area_table_fanout(spark, base, out_dir=loc)
     assert again.agg(F.sum("rows")).first()[0] == sum(exp.values())
+    # Rewriting one area replaces that output only; the other outputs stay as they were.
+    one = sorted(exp)[0]
+    restated = published.country_history_in_gold(spark, base).where(F.col("country_name") == one)
+    report = writers.fan_out(restated.limit(1), "country_name", loc)
+    got = {r["country_name"]: r["rows"] for r in report.collect()}
+    assert got[one] == 1 and all(got[n] == exp[n] for n in exp if n != one)
 
 
 def test_publish_tries_every_table_then_fails(spark, scratch_dir):
