@@ -269,7 +269,7 @@ def late_loads(spark: SparkSession, base_dir: str, lag_years: int = 5) -> DataFr
 # DuckDB statements of the same results, at the default parameters.
 _SPOT = """
 sq AS (
-  SELECT quote_id, CAST(year(requested_at) AS INTEGER) AS year, requested_at,
+  SELECT quote_id, CAST(year(timezone('UTC', requested_at)) AS INTEGER) AS year, requested_at,
          try(json_type(body)) = 'OBJECT'
            AND NOT coalesce(list_contains(try(json_keys(body)), 'error')
                             OR list_contains(try(json_keys(body)), 'message'), false) AS is_obj,
@@ -435,7 +435,7 @@ SELECT load_id, area, indicator, date, value, records FROM (
 VALUES_AS_OF_SQL = "WITH " + CURRENT_VALUES.replace(
     "AND upper(trim(countryiso3code)) <> ''",
     "AND upper(trim(countryiso3code)) <> '' AND loaded_at <= TIMESTAMPTZ '2025-09-01 00:00:00+00'",
-) + "\nSELECT indicator, area, year, value, loaded_at FROM cur"
+) + "\nSELECT indicator, area, year, value, timezone('UTC', loaded_at) AS loaded_at FROM cur"
 
 _LOAD_VALUES = CURRENT_VALUES + """,
 lv AS (
@@ -470,8 +470,9 @@ loads AS (
          min(loaded_at) AS loaded_at, count(*) AS records
   FROM indicator_values GROUP BY load_id
 )
-SELECT l.load_id, l.indicator, l.year, l.loaded_at, l.records, coalesce(ch.changed, 0) AS changed
-FROM loads l LEFT JOIN ch USING (load_id) WHERE year(l.loaded_at) - l.year > 5"""
+SELECT l.load_id, l.indicator, l.year, timezone('UTC', l.loaded_at) AS loaded_at, l.records,
+       coalesce(ch.changed, 0) AS changed
+FROM loads l LEFT JOIN ch USING (load_id) WHERE year(timezone('UTC', l.loaded_at)) - l.year > 5"""
 
 WAGE_ROWS_STREAM_SQL = (
     "SELECT file_id, line_no, dataset, year, ref_area, area_prefix, currency, value FROM ("

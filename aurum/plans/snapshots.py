@@ -263,7 +263,7 @@ SELECT currency, year, value AS rate FROM (
   FROM fxrec) WHERE rn = 1"""
 
 AREA_CURRENCY_RATES_SQL = "WITH " + RATES + """
-SELECT currency, area, year, value, loaded_at, load_id, pos FROM fxrec"""
+SELECT currency, area, year, value, timezone('UTC', loaded_at) AS loaded_at, load_id, pos FROM fxrec"""
 
 SHARED_CURRENCY_RATE_CONFLICTS_SQL = "WITH " + RATES + """,
 cur_fx AS (
