@@ -236,13 +236,14 @@ def approx_distinct_areas(spark: SparkSession, base_dir: str) -> DataFrame:
 def heavy_hitter_areas(spark: SparkSession, base_dir: str, min_share: float = 0.015) -> DataFrame:
     """Areas holding a large share of landed records (at least 2% always reported, under 1% never).
 
-    Counts are aggregated map-side, so a hot area is reduced before the shuffle; the total
-    is a scalar subquery.
+    Counts are aggregated map-side, so a hot area is reduced before the shuffle. The total
+    is a scalar subquery over the per-area counts, which reuses their shuffle instead of
+    scanning the records a second time.
     """
     iv = _inputs(spark, base_dir).indicator_values()
     area = F.coalesce(area_key("countryiso3code"), F.lit(""))
-    total = iv.select(F.count(F.lit(1))).scalar()
     counts = iv.groupBy(area.alias("area")).agg(F.count(F.lit(1)).alias("_n"))
+    total = counts.select(F.sum("_n")).scalar()
     return counts.select("area", (F.col("_n") / total).alias("share")).where(F.col("share") >= min_share)
 
 
