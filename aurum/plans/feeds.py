@@ -245,21 +245,32 @@ def late_loads(spark: SparkSession, base_dir: str, lag_years: int = 5) -> DataFr
     """Loads that landed data of years more than ``lag_years`` old, with the keys they changed.
 
     A key changed when its value in the load differs from its value just before the load
-    (NULL versus a number counts), or when the key was never seen before.
+    (NULL versus a number counts), or when the key was never seen before. One aggregation
+    per (load, key) feeds the per-load totals and the per-key history of values; the window
+    over that history spans one key's loads only.
     """
     iv = Inputs(spark, base_dir).indicator_values()
-    lv = _load_values(iv)
+    year = F.when(is_year_text("date"), F.col("date").cast("int"))
+    per_key = iv.groupBy(
+        "load_id", F.col("indicator.id").alias("indicator"), area_key("countryiso3code").alias("area"), year.alias("year")
+    ).agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.max(F.struct("pos", "value")).alias("_l"),
+        F.min("loaded_at").alias("loaded_at"),
+    )
+    loads = per_key.groupBy("load_id").agg(
+        F.min("indicator").alias("indicator"),
+        F.min("year").alias("year"),
+        F.min("loaded_at").alias("loaded_at"),
+        F.sum("_rows").alias("records"),
+    )
+    keyed = per_key.where(F.col("area").isNotNull() & F.col("year").isNotNull())
     w = Window.partitionBy("indicator", "area", "year").orderBy("loaded_at", "load_id")
-    changes = lv.select(
+    value = F.col("_l.value")
+    changes = keyed.select(
         "load_id",
-        (F.lag(F.lit(1)).over(w).isNull() | ~F.lag("value").over(w).eqNullSafe(F.col("value"))).alias("changed"),
+        (F.lag(F.lit(1)).over(w).isNull() | ~F.lag(value).over(w).eqNullSafe(value)).alias("changed"),
     ).groupBy("load_id").agg(F.count_if("changed").alias("changed"))
-    loads = iv.groupBy("load_id").agg(
-        F.min("indicator.id").alias("indicator"),
-        F.min(F.when(is_year_text("date"), F.col("date").cast("int"))).alias("year"),
-        F.min("loaded_at").alias("loaded_at"),
-        F.count(F.lit(1)).alias("records"),
-    )
     late = loads.where(utc_year("loaded_at") - F.col("year") > lag_years)
     return late.join(changes, "load_id", "left").select(
         "load_id", "indicator", "year", "loaded_at", "records", F.coalesce("changed", F.lit(0)).cast("bigint").alias("changed")
