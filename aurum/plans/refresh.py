@@ -18,6 +18,7 @@ from aurum.plans import feeds, published, snapshots
 from aurum.plans.snapshots import DEFAULT_YEAR
 from aurum.session import work_folder
 from aurum.sinks import writers
+from aurum.sources import paths
 from aurum.sources.landing import land_feeds
 from aurum.sources.spot import parse_quotes
 from aurum.sources.tables import Inputs
@@ -33,9 +34,7 @@ PHASES = (
 
 
 def _complete(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return paths.is_complete(spark, path)
 
 
 class Run:

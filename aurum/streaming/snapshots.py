@@ -11,27 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aurum.sources import paths
+
 
 class SnapshotTable:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
-    def _fs(self, spark: SparkSession):
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        return jvm, path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
     def versions(self, spark: SparkSession) -> list[int]:
         """Numbers of the complete snapshots, oldest first."""
-        jvm, path, fs = self._fs(spark)
-        if not fs.exists(path):
-            return []
-        out = []
-        for status in fs.listStatus(path):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
+        names = [n for n in paths.children(spark, self.root) if n.startswith("v=")]
+        return sorted(int(n[2:]) for n in names if paths.is_complete(spark, f"{self.root}/{n}"))
 
     def path(self, version: int) -> str:
         return f"{self.root}/v={version:012d}"
