@@ -491,3 +491,10 @@ g AS (SELECT m.currency_code AS currency, c.year, count(*) AS members, sum(c.val
       FROM cur c JOIN mem m ON m.area_code = c.area
       WHERE c.indicator = 'EC.GDP.PPP.USD' AND c.value IS NOT NULL GROUP BY 1, 2)
 SELECT g.*, g.total_usd / nullif(p.usd_per_kg, 0) AS total_gold_kg FROM g LEFT JOIN price p ON p.year = g.year"""
+
+HISTORY_UNION_NEW_YEAR_SQL = published.COUNTRY_HISTORY_MERGE_SQL.split("\nboth_rows AS (")[0].rstrip().rstrip(",") + """
+SELECT country_iso3_code, country_name, year, minimum_wage, average_wage, gdp_ppp_dollars,
+       gdp_ppp_per_capita_dollars, current_account_balance_dollars, 'history' AS origin FROM history_rows
+UNION ALL
+SELECT country_iso3_code, country_name, year, minimum_wage, average_wage, gdp_ppp_dollars,
+       gdp_ppp_per_capita_dollars, current_account_balance_dollars, 'panel' FROM new_rows"""

@@ -263,3 +263,11 @@ def write_silver_tables(spark: SparkSession, base_dir: str, year: int = DEFAULT_
         F.col("dataset").alias("indicator"), "rule", "passed", "failed"
     )
     return counts.unionByName(wages_counts)
+
+
+# DuckDB statement of the fan-out report: rows per area output of the restated history.
+PER_AREA_TABLE_FANOUT_SQL = (
+    "SELECT country_name, country_name || '_data' AS output, count(*) AS rows FROM ("
+    + published.COUNTRY_HISTORY_IN_GOLD_SQL
+    + ") GROUP BY country_name"
+)

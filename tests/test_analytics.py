@@ -19,6 +19,7 @@ CASES = [
     (analytics.history_dedup, analytics.HISTORY_DEDUP_SQL),
     (analytics.history_gap_years, analytics.HISTORY_GAP_YEARS_SQL),
     (analytics.history_price_join, analytics.HISTORY_PRICE_JOIN_SQL),
+    (analytics.history_union_new_year, analytics.HISTORY_UNION_NEW_YEAR_SQL),
     (analytics.history_quality_report, analytics.HISTORY_QUALITY_REPORT_SQL),
     (analytics.prior_year_value_join, analytics.PRIOR_YEAR_VALUE_JOIN_SQL),
     (analytics.yoy_change_forms, analytics.YOY_CHANGE_FORMS_SQL),
