@@ -320,6 +320,37 @@ def long_run_growth_in_gold(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def metric_growth_in_gold(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compound annual growth in gold of every history metric of every area, in long form.
+
+    History is de-duplicated per (area, year); each metric is turned into rows with
+    ``unpivot`` and restated at its year's price. Per (area, metric), among priced years with a
+    positive value, the first and last year give the growth rate. One aggregation keyed by
+    (area, metric), so no group grows beyond one area's years.
+    Columns: country_iso3_code, metric, first_year, last_year, gold_first, gold_last, cagr_pct.
+    """
+    inp = _inputs(spark, base_dir)
+    h = history.dedup(inp.history_rows())
+    long = h.unpivot(["country_iso3_code", "year"], list(history.HISTORY_METRICS), "metric", "value")
+    p = bounded(prices.yearly_prices(inp.gold_prices()).select("year", "usd_per_kg"))
+    g = long.where(F.col("value") > 0).join(p, "year", "inner").select(
+        "country_iso3_code", "metric", "year", safe_div("value", "usd_per_kg").alias("gold")
+    )
+    span = g.groupBy("country_iso3_code", "metric").agg(
+        F.min(F.struct("year", "gold")).alias("_f"), F.max(F.struct("year", "gold")).alias("_l")
+    ).where(F.col("_l.year") > F.col("_f.year"))
+    years = F.col("_l.year") - F.col("_f.year")
+    return span.select(
+        "country_iso3_code",
+        "metric",
+        F.col("_f.year").alias("first_year"),
+        F.col("_l.year").alias("last_year"),
+        F.col("_f.gold").alias("gold_first"),
+        F.col("_l.gold").alias("gold_last"),
+        ((F.pow(F.col("_l.gold") / F.col("_f.gold"), F.lit(1.0) / years) - 1) * 100).alias("cagr_pct"),
+    )
+
+
 def currency_union_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Total GDP (PPP) in dollars and gold per shared currency and year, over member economies."""
     inp = _inputs(spark, base_dir)
@@ -498,3 +529,18 @@ SELECT country_iso3_code, country_name, year, minimum_wage, average_wage, gdp_pp
 UNION ALL
 SELECT country_iso3_code, country_name, year, minimum_wage, average_wage, gdp_ppp_dollars,
        gdp_ppp_per_capita_dollars, current_account_balance_dollars, 'panel' FROM new_rows"""
+
+METRIC_GROWTH_IN_GOLD_SQL = "WITH " + YEARLY_PRICES + """,
+h AS (""" + HISTORY_DEDUP_SQL + """),
+long AS (
+  UNPIVOT (SELECT country_iso3_code, year, minimum_wage, average_wage, gdp_ppp_dollars,
+                  gdp_ppp_per_capita_dollars, current_account_balance_dollars FROM h)
+  ON minimum_wage, average_wage, gdp_ppp_dollars, gdp_ppp_per_capita_dollars, current_account_balance_dollars
+  INTO NAME metric VALUE value
+),
+g AS (SELECT l.country_iso3_code, l.metric, l.year, l.value / nullif(p.usd_per_kg, 0) AS gold
+      FROM long l JOIN price p ON p.year = l.year WHERE l.value > 0),
+s AS (SELECT country_iso3_code, metric, min(year) AS first_year, max(year) AS last_year,
+             arg_min(gold, year) AS gold_first, arg_max(gold, year) AS gold_last
+      FROM g GROUP BY 1, 2 HAVING max(year) > min(year))
+SELECT *, (pow(gold_last / gold_first, 1.0 / (last_year - first_year)) - 1) * 100 AS cagr_pct FROM s"""

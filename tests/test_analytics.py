@@ -29,6 +29,7 @@ CASES = [
     (analytics.wage_to_output_ratio, analytics.WAGE_TO_OUTPUT_RATIO_SQL),
     (analytics.long_run_growth_in_gold, analytics.LONG_RUN_GROWTH_IN_GOLD_SQL),
     (analytics.currency_union_totals, analytics.CURRENCY_UNION_TOTALS_SQL),
+    (analytics.metric_growth_in_gold, analytics.METRIC_GROWTH_IN_GOLD_SQL),
 ]
 
 
