@@ -16,7 +16,6 @@ from aurum.functions import (
     blank_to_null,
     currency_of_unit,
     parse_decimal,
-    safe_div,
 )
 from aurum.operators.dims import bounded
 
@@ -170,8 +169,3 @@ def wages_with_fx_datasets(wage_rows: DataFrame, rates: DataFrame, datasets, yea
 def wages_with_fx(wage_rows: DataFrame, rates: DataFrame, dataset: str, year: int) -> DataFrame:
     """``wages_with_fx_datasets`` for one dataset, without the dataset column."""
     return wages_with_fx_datasets(wage_rows, rates, [dataset], year).drop("dataset")
-
-
-def usd(value: str = "OBS_VALUE", rate: str = "EXCHANGE_RATE"):
-    """Local-currency amount over its rate, NULL on a NULL or zero rate."""
-    return safe_div(value, rate)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aurum.operators import gold, history, prices, records
-from aurum.operators.dims import area_dim, in_scope_areas
+from aurum.operators.dims import area_dim, bounded, in_scope_areas
 from aurum.operators.records import CURRENT_ACCOUNT, GDP_PPP, GDP_PPP_PER_CAPITA
 from aurum.operators.wages import AVERAGE_WAGE, MINIMUM_WAGE
 from aurum.plans import snapshots
@@ -99,7 +99,7 @@ def gold_restated_panel(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.col("indicator").endswith(".USD") | F.col("indicator").endswith(".CD")) & F.col("value").isNotNull()
     )
     p = yearly_prices(spark, base_dir).select("year", "usd_per_kg")
-    g = vals.join(F.broadcast(p), "year", "inner").select(
+    g = vals.join(bounded(p), "year", "inner").select(
         "indicator", "area", "year", "value", F.try_divide("value", "usd_per_kg").alias("gold_kg")
     )
     prev = g.select("indicator", "area", (F.col("year") + 1).alias("year"), F.col("gold_kg").alias("_prev"))
@@ -120,8 +120,8 @@ def top_areas_by_gdp_gold(spark: SparkSession, base_dir: str, top: int = 10) ->
     """
     inp = Inputs(spark, base_dir)
     vals = records.current_values(inp.indicator_values(), [GDP_PPP]).where(F.col("value").isNotNull())
-    econ = F.broadcast(area_dim(inp.areas()).where(F.col("area_kind") == "economy").select("area_code", "area_name"))
-    p = F.broadcast(yearly_prices(spark, base_dir).select("year", "usd_per_kg"))
+    econ = bounded(area_dim(inp.areas()).where(F.col("area_kind") == "economy").select("area_code", "area_name"))
+    p = bounded(yearly_prices(spark, base_dir).select("year", "usd_per_kg"))
     g = (
         vals.join(econ, vals["area"] == econ["area_code"], "inner")
         .join(p, "year", "inner")

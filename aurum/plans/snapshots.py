@@ -42,14 +42,6 @@ def indicator_yoy(spark: SparkSession, base_dir: str, indicator: str = GDP_PPP,
     return core_yoy(spark, base_dir, year, [indicator]).drop("indicator")
 
 
-def indicator_rules(metric: str) -> dict:
-    """The two not-null rules of an indicator silver table, named by metric."""
-    return {
-        f"{metric}_previous_not_null": F.col("previous_value").isNotNull(),
-        f"{metric}_latest_not_null": F.col("latest_value").isNotNull(),
-    }
-
-
 def silver_rules() -> dict:
     """Rules of the indicator silver tables: both years must have a value."""
     return {
