@@ -144,3 +144,43 @@ def test_missing_price_fails_before_anything_runs(spark):
     with pytest.raises(gold.MissingPriceError):
         gold.require_prices(_prices(spark), [2021, 2022])
     gold.require_prices(_prices(spark), [2023, 2024])
+
+
+WAGE = (
+    "file_id bigint, line_no int, fetched_at timestamp, REF_AREA string, MEASURE string, UNIT_MEASURE string, "
+    "SEX string, PAY_PERIOD string, PRICE_BASE string, TIME_PERIOD string, OBS_VALUE string, OBS_STATUS string"
+)
+
+
+def test_wage_pairs_multiply_and_blank_areas_never_pair(spark):
+    from aurum.operators import wages
+
+    t1, t2 = dt.datetime(2025, 1, 1), dt.datetime(2025, 6, 1)
+    lines = [
+        # Two 2024 lines and two 2023 lines for one area give four pairs.
+        (1, 2, t1, "XAA", "EARN_MIN_CUR", "QAA", "F", "A", "V", "2024", "25600", "A"),
+        (1, 3, t1, "XAA", "EARN_MIN_CUR", "QAA_PPP", "M", "A", "V", "2024", " 2.56E4 ", "A"),
+        (2, 2, t1, "XAA", "EARN_MIN_CUR", "QAA", "F", "A", "V", "2023", "15000", "A"),
+        (2, 3, t1, "XAA", "EARN_MIN_CUR", "QAA", "M", "A", "V", "2023", "NaN", "A"),
+        # Blank areas in both years: kept once each, never paired.
+        (1, 4, t1, " ", "EARN_MIN_CUR", "QAA", "_T", "A", "V", "2024", "1", "A"),
+        (2, 4, t1, " ", "EARN_MIN_CUR", "QAA", "_T", "A", "V", "2023", "1", "A"),
+        # Monthly and constant-price lines are not annual current wages.
+        (1, 5, t1, "XAA", "EARN_MIN_CUR", "QAA", "_T", "M", "V", "2024", "9", "A"),
+        (1, 6, t1, "XAA", "EARN_MIN_CUR", "QAA", "_T", "A", "Q", "2024", "9", "A"),
+        # An older fetch of the 2024 file is superseded by file 1.
+        (3, 2, dt.datetime(2024, 1, 1), "XAA", "EARN_MIN_CUR", "QAA", "F", "A", "V", "2024", "1", "A"),
+        # A later fetch of 2023 for another dataset does not affect this one.
+        (4, 2, t2, "XAA", "EARN_AVG_AN", "QAA", "F", "A", "V", "2023", "7", "A"),
+    ]
+    rows = spark.createDataFrame(lines, WAGE)
+    rates = spark.createDataFrame([("QAA", 2024, 0.8), ("QAA", 2023, 0.75)], "currency string, year int, rate double")
+    out = wages.wages_with_fx(rows, rates, "EARN_MIN_CUR", 2024).collect()
+    xaa = [r for r in out if r["REF_AREA"] == "XAA"]
+    assert len(xaa) == 4
+    pairs = sorted((r["OBS_VALUE"], r["PREVIOUS_YEAR_OBS_VALUE"] or -1.0) for r in xaa)
+    # The 2023 NaN line pairs with a NULL previous value (written -1 here for sorting).
+    assert pairs == [(25600.0, -1.0), (25600.0, -1.0), (25600.0, 15000.0), (25600.0, 15000.0)]
+    assert all(r["EXCHANGE_RATE"] == 0.8 and r["PREVIOUS_YEAR_EXCHANGE_RATE"] == 0.75 for r in xaa)
+    blank = [r for r in out if r["REF_AREA"] == " "]
+    assert len(blank) == 1 and blank[0]["PREVIOUS_YEAR_OBS_VALUE"] is None
