@@ -59,3 +59,27 @@ def run_merge_stream(stream: DataFrame, table: SnapshotTable, merge, checkpoint:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def run_state_stream(aggregated: DataFrame, table: SnapshotTable, checkpoint: str, name: str) -> None:
+    """Drive a streaming aggregation to the end of its input, writing its full result per batch.
+
+    The aggregation's state lives in Spark's state store under ``checkpoint``; in complete
+    output mode each micro-batch hands over the whole current result, which becomes snapshot
+    ``v=<batch id>``. A replayed batch rewrites the same snapshot.
+    """
+
+    def step(result: DataFrame, batch_id: int) -> None:
+        table.write(result, batch_id)
+
+    query = (
+        aggregated.writeStream.queryName(name)
+        .outputMode("complete")
+        .foreachBatch(step)
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
