@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Declared schema of one record of the indicator feed.
-RECORD_SCHEMA = (
-    "array<struct<indicator: struct<id: string, value: string>, "
+# Declared schema of one record of the indicator feed, and of a page's records array.
+RECORD_TYPE = (
+    "struct<indicator: struct<id: string, value: string>, "
     "country: struct<id: string, value: string>, countryiso3code: string, date: string, "
-    "value: double, unit: string, obs_status: string, decimal: int>>"
+    "value: double, unit: string, obs_status: string, decimal: int>"
 )
+RECORD_SCHEMA = f"array<{RECORD_TYPE}>"
 # Declared schema of the metadata element.
 META_SCHEMA = "struct<page: int, pages: int, per_page: int, total: int, lastupdated: string>"
 
