@@ -38,33 +38,35 @@ def classify(pages: DataFrame) -> DataFrame:
     """Adds status ('ok', 'error', 'no_records', 'unreadable'), records (count) and the parsed
     metadata ``meta`` and ``recs`` (NULL unless ok).
 
-    Each body is parsed once, into a VARIANT; every test and extraction below reads that
-    binary value instead of parsing the text again.
+    The status checks use Spark's JSON path functions and the records go through ``from_json`` with
+    the declared schema. Parsing each body once into a VARIANT and reading everything from it
+    was measured about twice as slow on the landed pages, so the text is read directly.
     """
-    parsed = pages.withColumn("_v", F.try_parse_json("body"))
-    v = F.col("_v")
-    top = F.try_variant_get(v, "$", "array<variant>")
-    second = F.try_variant_get(v, "$[1]", "array<variant>")
-    first_keys = F.map_keys(F.try_variant_get(v, "$[0]", "map<string,variant>"))
-    obj_keys = F.map_keys(F.try_variant_get(v, "$", "map<string,variant>"))
+    body = F.col("body")
+    arr_len = F.json_array_length(body)
+    second = F.get_json_object(body, "$[1]")
+    second_len = F.json_array_length(second)
+    first_keys = F.json_object_keys(F.get_json_object(body, "$[0]"))
+    obj_keys = F.json_object_keys(body)
 
     def has_error(keys):
         return F.coalesce(F.array_contains(keys, "message") | F.array_contains(keys, "error"), F.lit(False))
 
-    is_ok = top.isNotNull() & second.isNotNull()
-    is_error = ~is_ok & ((top.isNotNull() & has_error(first_keys)) | has_error(obj_keys))
-    is_empty = top.isNotNull() & (F.size(top) >= 2) & F.is_variant_null(F.try_variant_get(v, "$[1]", "variant"))
+    is_ok = arr_len.isNotNull() & second_len.isNotNull()
+    is_error = ~is_ok & ((arr_len.isNotNull() & has_error(first_keys)) | (obj_keys.isNotNull() & has_error(obj_keys)))
+    # get_json_object renders a JSON null element as the text 'null'.
+    is_empty = arr_len.isNotNull() & (arr_len >= 2) & (second.isNull() | (second == "null"))
     status = (
         F.when(is_ok, "ok").when(is_error, "error").when(is_empty, "no_records").otherwise("unreadable")
     )
-    return parsed.withColumns(
+    return pages.withColumns(
         {
             "status": status,
-            "records": F.when(is_ok, F.size(second)).otherwise(F.lit(0)),
-            "meta": F.when(is_ok, F.try_variant_get(v, "$[0]", META_SCHEMA)),
-            "recs": F.when(is_ok, F.try_variant_get(v, "$[1]", RECORD_SCHEMA)),
+            "records": F.when(is_ok, second_len).otherwise(F.lit(0)),
+            "meta": F.when(is_ok, F.from_json(F.get_json_object(body, "$[0]"), META_SCHEMA)),
+            "recs": F.when(is_ok, F.from_json(second, RECORD_SCHEMA)),
         }
-    ).drop("_v")
+    )
 
 
 def page_records(pages: DataFrame) -> DataFrame:
