@@ -86,3 +86,16 @@ def test_merge_is_idempotent_and_keyed(spark, old_rows, new_rows):
             assert (r["country_iso3_code"], r["year"], r["minimum_wage"], r["average_wage"], r["gdp_ppp_dollars"]) in {
                 (c, y, a, b, c2) for c, y, a, b, c2 in new_rows
             }
+
+
+def test_vintage_keys_never_disappear_as_time_moves_on(spark):
+    from aurum.plans import feeds
+
+    base = data_folder("odd")
+    keys = ["indicator", "area", "year"]
+    early = feeds.values_as_of(spark, base, "2024-06-01 00:00:00+00:00").select(*keys)
+    late = feeds.values_as_of(spark, base, "2025-09-01 00:00:00+00:00").select(*keys)
+    assert early.count() > 0
+    assert early.join(late, keys, "left_anti").count() == 0
+    everything = records.current_values(Inputs(spark, base).indicator_values()).select(*keys)
+    assert late.join(everything, keys, "left_anti").count() == 0
