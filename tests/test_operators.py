@@ -184,3 +184,29 @@ def test_wage_pairs_multiply_and_blank_areas_never_pair(spark):
     assert all(r["EXCHANGE_RATE"] == 0.8 and r["PREVIOUS_YEAR_EXCHANGE_RATE"] == 0.75 for r in xaa)
     blank = [r for r in out if r["REF_AREA"] == " "]
     assert len(blank) == 1 and blank[0]["PREVIOUS_YEAR_OBS_VALUE"] is None
+
+
+def test_price_audit_labels_each_year(spark):
+    # Made-up price rows: 2019 fine, 2020 missing, 2021 twice, 2022 without kg, 2023 with the wrong factor.
+    rows = [
+        (1, 2019, 1000.0, 32150.7466),
+        (2, 2021, 1000.0, 32150.7466),
+        (3, 2021, 1001.0, 32182.9),
+        (4, 2022, 1000.0, None),
+        (5, 2023, 1000.0, 31103.5),
+    ]
+    df = spark.createDataFrame(rows, "row_id bigint, year int, usd_per_troy_ounce double, usd_per_kg double")
+    got = {r["year"]: (r["rows"], r["issue"]) for r in prices.price_audit(df).collect()}
+    assert got == {
+        2019: (1, "ok"), 2020: (0, "missing"), 2021: (2, "repeated"), 2022: (1, "no_kg"), 2023: (1, "kg_factor"),
+    }
+
+
+def test_price_trend_recovers_a_known_growth_rate(spark):
+    # Made-up prices growing exactly 5% a year.
+    rows = [(i, 2000 + i, 100.0 * 1.05**i, None) for i in range(10)]
+    df = spark.createDataFrame(rows, "row_id bigint, year int, usd_per_troy_ounce double, usd_per_kg double")
+    r = prices.price_trend(prices.yearly_prices(df)).first()
+    assert r["points"] == 10
+    assert r["annual_growth_pct"] == pytest.approx(5.0, rel=1e-9)
+    assert r["r2"] == pytest.approx(1.0, rel=1e-9)
