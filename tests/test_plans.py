@@ -47,3 +47,9 @@ def test_snapshot_scans_indicator_records_once(spark):
 def test_area_dimension_is_broadcast(spark):
     plan = plan_text(snapshots.exchange_rates(spark, data_folder("sf0.001")))
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_heavy_hitter_total_reuses_the_per_area_counts(spark):
+    df = analytics.heavy_hitter_areas(spark, data_folder("sf0.001"))
+    df.collect()
+    assert "ReusedExchange" in plan_text(df)
