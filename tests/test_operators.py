@@ -210,3 +210,9 @@ def test_price_trend_recovers_a_known_growth_rate(spark):
     assert r["points"] == 10
     assert r["annual_growth_pct"] == pytest.approx(5.0, rel=1e-9)
     assert r["r2"] == pytest.approx(1.0, rel=1e-9)
+
+
+def test_area_slice_takes_regional_entities_exactly(spark):
+    rows = [(c, "x", 2024, None, None, None, None, None) for c in ("XAA", "XAA_R1", "XAA_R1", "XAAB", "xaa", "XA")]
+    got = sorted(r["country_iso3_code"] for r in history.area_slice(spark.createDataFrame(rows, HIST), "XAA").collect())
+    assert got == ["XAA", "XAA_R1", "XAA_R1"]
