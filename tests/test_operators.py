@@ -3,6 +3,8 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
+
 from aurum.operators import fx, gold, history, prices, records
 
 T0 = dt.datetime(2025, 1, 1)
@@ -216,3 +218,16 @@ def test_area_slice_takes_regional_entities_exactly(spark):
     rows = [(c, "x", 2024, None, None, None, None, None) for c in ("XAA", "XAA_R1", "XAA_R1", "XAAB", "xaa", "XA")]
     got = sorted(r["country_iso3_code"] for r in history.area_slice(spark.createDataFrame(rows, HIST), "XAA").collect())
     assert got == ["XAA", "XAA_R1", "XAA_R1"]
+
+
+def test_rule_counts_treat_a_null_test_as_a_failure(spark):
+    from aurum.operators import quality
+
+    df = spark.createDataFrame([("a", 1.0, 2.0), ("a", None, 2.0), ("a", 1.0, None), ("b", None, None)], "g string, x double, y double")
+    rules = {"x_positive": F.col("x") > 0, "y_positive": F.col("y") > 0}
+    got = {(r["g"], r["rule"]): (r["passed"], r["failed"], r["dropped"]) for r in quality.rule_counts(df, rules, ["g"]).collect()}
+    assert got == {
+        ("a", "x_positive"): (2, 1, 2), ("a", "y_positive"): (2, 1, 2),
+        ("b", "x_positive"): (0, 1, 1), ("b", "y_positive"): (0, 1, 1),
+    }
+    assert quality.keep_passing(df, rules).count() == 1
