@@ -231,3 +231,18 @@ def test_rule_counts_treat_a_null_test_as_a_failure(spark):
         ("b", "x_positive"): (0, 1, 1), ("b", "y_positive"): (0, 1, 1),
     }
     assert quality.keep_passing(df, rules).count() == 1
+
+
+def test_rate_conflicts_flag_spread_above_half_a_percent(spark, areas):
+    rows = [
+        rec(1, 0, "FX.LCU.USD.AVG", "XAA", "2024", 0.90),
+        rec(1, 1, "FX.LCU.USD.AVG", "XBB", "2024", 0.91),
+        rec(1, 2, "FX.LCU.USD.AVG", "XAA", "2023", 0.90),
+        rec(1, 3, "FX.LCU.USD.AVG", "XBB", "2023", 0.9004),
+        rec(2, 0, "FX.LCU.USD.AVG", "XBB", "2022", 0.5, hours=1),
+        rec(1, 4, "FX.LCU.USD.AVG", "XBB", "2022", 0.9),
+        rec(1, 5, "FX.LCU.USD.AVG", "XAA", "2022", 0.9),
+    ]
+    got = {(r["currency"], r["year"]): r["spread_pct"] for r in fx.rate_conflicts(spark.createDataFrame(rows, REC), areas).collect()}
+    assert set(got) == {("QEU", 2024), ("QEU", 2022)}
+    assert got[("QEU", 2024)] == pytest.approx(1.1111111, rel=1e-6)
