@@ -246,3 +246,15 @@ def test_rate_conflicts_flag_spread_above_half_a_percent(spark, areas):
     got = {(r["currency"], r["year"]): r["spread_pct"] for r in fx.rate_conflicts(spark.createDataFrame(rows, REC), areas).collect()}
     assert set(got) == {("QEU", 2024), ("QEU", 2022)}
     assert got[("QEU", 2024)] == pytest.approx(1.1111111, rel=1e-6)
+
+
+def test_dedup_counts_copies_and_keeps_the_greatest_tuple(spark):
+    rows = [
+        ("XAA", "aaland", 2020, 1.0, 2.0, None, 4.0, 5.0),
+        ("XAA", "aaland", 2020, 1.0, 2.0, None, 4.0, 5.0),
+        ("XAA", "aaland", 2020, 1.0, 2.0, 0.5, None, None),
+        ("XAA", "aaland", 2021, None, None, None, None, None),
+    ]
+    out = {r["year"]: r for r in history.dedup(spark.createDataFrame(rows, HIST), with_copies=True).collect()}
+    assert out[2020]["copies"] == 3 and out[2020]["gdp_ppp_dollars"] == 0.5
+    assert out[2021]["copies"] == 1 and out[2021]["minimum_wage"] is None
