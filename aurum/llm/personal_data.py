@@ -161,6 +161,29 @@ def personal_data(docs: DataFrame, folder: str, least_score: float = LEAST_SCORE
     )
 
 
+def redact(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The documents with every span replaced by its kind in angle brackets, as in `<email>`.
+
+    Spans that overlap are replaced together by the kind of the first. Columns stay as they are, with
+    n_chars, if there, counted anew.
+    """
+    spans = found.where(F.size("spans") > 0).select(F.col("doc_id").alias("_found_in"), F.col("spans").alias("_spans")).dropDuplicates(["_found_in"])
+    ordered = F.array_sort(F.transform("_spans", lambda span: F.struct(span["start"], span["end"], span["kind"])))
+    text = F.col("text")
+
+    def replace(done: Column, span: Column) -> Column:
+        before = F.substring(text, done["at"] + 1, span["start"] - done["at"])
+        parts = F.concat(done["parts"], F.array(before, F.concat(F.lit("<"), span["kind"], F.lit(">"))))
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.when(span["start"] >= done["at"], parts).otherwise(done["parts"]).alias("parts"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+    clean = F.aggregate(ordered, start, replace, lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text))))
+    joined = docs.join(spans, docs["doc_id"] == spans["_found_in"], "left").withColumn("text", F.when(F.col("_spans").isNull(), text).otherwise(clean))
+    if "n_chars" in docs.columns:
+        joined = joined.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return joined.select(*docs.columns)
+
+
 def _listed(spans: str) -> Column:
     return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
 

@@ -175,29 +175,34 @@ def _codec(model: str) -> PieceCodec:
     return PieceCodec(model)
 
 
-def piece_round_trip(docs: DataFrame, model: str) -> DataFrame:
-    """Per document its ids and the text decoded from them: doc_id, ids, decoded."""
+def _lists(codes: list[array]) -> pa.ListArray:
+    ends = array("i", [0])
+    for code in codes:
+        ends.append(ends[-1] + len(code))
+    flat = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(b"".join(codes))])
+    return pa.ListArray.from_arrays(pa.Array.from_buffers(pa.int32(), len(ends), [None, pa.py_buffer(ends)]), flat)
+
+
+def encode_documents(docs: DataFrame, model: str, decode: bool = False) -> DataFrame:
+    """Ids of every document: doc_id, ids; with `decode` also `decoded`, the text read back from them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(model)
         for batch in batches:
             for at, texts in text_slices(batch.column("text")):
                 codes = [codec.encode(text or "") for text in texts.to_pylist()]
-                decoded = pa.array([codec.decode(code) for code in codes], pa.string())
-                ends = array("i", [0])
-                for code in codes:
-                    ends.append(ends[-1] + len(code))
-                flat = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(b"".join(codes))])
-                ids = pa.ListArray.from_arrays(pa.Array.from_buffers(pa.int32(), len(ends), [None, pa.py_buffer(ends)]), flat)
-                yield pa.record_batch([batch.column("doc_id").slice(at, len(texts)), ids, decoded], names=["doc_id", "ids", "decoded"])
+                columns = {"doc_id": batch.column("doc_id").slice(at, len(texts)), "ids": _lists(codes)}
+                if decode:
+                    columns["decoded"] = pa.array([codec.decode(code) for code in codes], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>, decoded string")
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>" + ", decoded string" * decode)
 
 
 def piece_digests(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Token count and digests of ids and decoded text for every document."""
     model = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    coded = piece_round_trip(read_table(spark, sf_dir, "documents"), model)
+    coded = encode_documents(read_table(spark, sf_dir, "documents"), model, decode=True)
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
