@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aurum.functions import kg_price_from_ounce, legacy_kg_price_from_ounce
+from aurum.functions import kg_price_from_ounce, legacy_kg_price_from_ounce, safe_div
 
 # Troy ounces in a kilogram, the expected ratio of a kilogram price to an ounce price.
 TROY_OUNCES_PER_KG = 32.1507466
@@ -53,7 +53,7 @@ def price_audit(gold_prices: DataFrame) -> DataFrame:
     span = gold_prices.agg(F.min("year").alias("lo"), F.max("year").alias("hi")).select(
         F.explode(F.sequence("lo", "hi")).alias("year")
     )
-    ratio = F.col("kg") / F.col("oz")
+    ratio = safe_div("kg", "oz")
     off = F.abs(ratio - F.lit(TROY_OUNCES_PER_KG)) / F.lit(TROY_OUNCES_PER_KG) > F.lit(0.001)
     issue = (
         F.when(F.col("rows") == 0, "missing")

@@ -185,9 +185,12 @@ def wage_lines_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def landed_record_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per load: rows, distinct rows and exact repeats (rows equal in every column)."""
+    """Per load: rows, distinct rows and exact repeats.
+
+    A record's load and its position there name it, so only those two columns are read.
+    """
     iv = Inputs(spark, base_dir).indicator_values()
-    per_row = iv.groupBy(*iv.columns).agg(F.count(F.lit(1)).alias("_n"))
+    per_row = iv.groupBy("load_id", "pos").agg(F.count(F.lit(1)).alias("_n"))
     return per_row.groupBy("load_id").agg(
         F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows")
     ).select("load_id", "rows", "distinct_rows", (F.col("rows") - F.col("distinct_rows")).alias("repeats"))

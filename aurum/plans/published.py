@@ -79,7 +79,7 @@ def minimum_wage_in_gold_compat(spark: SparkSession, base_dir: str, year: int =
 def merged_history(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """History rows merged with year Y's in-scope panel rows, one row per area and year."""
     inp = Inputs(spark, base_dir)
-    new_rows = history.new_year_rows(snapshots.economic_panel(spark, base_dir, year), in_scope_areas(inp.areas()))
+    new_rows = history.new_year_rows(snapshots.economic_panel(spark, base_dir, year, greatest_only=True), in_scope_areas(inp.areas()))
     return history.merge(inp.history_rows(), new_rows)
 
 

@@ -78,10 +78,11 @@ class Run:
         self.write("landing", {"landed/indicator_pages": landed})
 
     def pages(self) -> DataFrame:
-        """This run's landed pages when it landed any, else the pages landed before."""
+        """The pages landed before, with this run's added; the latest fetch of each page counts."""
+        before = self.inp.indicator_pages()
         if self.feed and _complete(self.spark, self.path("landed/indicator_pages")):
-            return self.read("landed/indicator_pages")
-        return self.inp.indicator_pages()
+            return before.unionByName(self.read("landed/indicator_pages").select(*before.columns))
+        return before
 
     def records(self) -> None:
         merged = feeds.upsert_records(self.pages(), self.inp.indicator_values())
@@ -108,7 +109,8 @@ class Run:
         )
 
     def history(self) -> None:
-        panel = register_panel_view(self.spark, self.base_dir, self.year)
+        register_panel_view(self.spark, self.base_dir, self.year)
+        panel = snapshots.economic_panel(self.spark, self.base_dir, self.year, greatest_only=True)
         new_rows = history.new_year_rows(panel, in_scope_areas(self.inp.areas()))
         merged = history.merge(self.inp.history_rows(), new_rows)
         # The warn-only rule is counted while the table is written, without a second pass.

@@ -183,11 +183,14 @@ def indicator_panel_wide(spark: SparkSession, base_dir: str) -> DataFrame:
     return core_wide(vals).withColumnRenamed("area", "country_iso3_code")
 
 
-def economic_panel(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+def economic_panel(
+    spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR, greatest_only: bool = False
+) -> DataFrame:
     """Five US-dollar metrics per area for Y, driven by the minimum-wage rows.
 
     Minimum-wage rows are left-joined to every average-wage row of the same REF_AREA (bag
-    semantics), then to the current Y values of the core indicators by exact area code.
+    semantics), then to the current Y values of the core indicators by exact area code. With
+    `greatest_only` each area has one row, the greatest of its rows, found before the joins.
     """
     inp = Inputs(spark, base_dir)
     r = rates(spark, base_dir)
@@ -198,6 +201,9 @@ def economic_panel(spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR)
     avgs = both.where(F.col("dataset") == wages.AVERAGE_WAGE).select(
         F.col("REF_AREA").alias("_avg_area"), safe_div("OBS_VALUE", "EXCHANGE_RATE").alias("average_wage")
     )
+    if greatest_only:
+        mins = mins.groupBy("REF_AREA").agg(F.max("minimum_wage").alias("minimum_wage"))
+        avgs = avgs.groupBy("_avg_area").agg(F.max("average_wage").alias("average_wage"))
     vals = records.current_values(inp.indicator_values(), CORE_INDICATORS, years=[year])
     wide = core_wide(vals).drop("year")
     panel = mins.join(avgs, mins["REF_AREA"] == avgs["_avg_area"], "left")

@@ -52,7 +52,10 @@ def _http_fetch(options: dict, dataset: str, year: int, page: int) -> tuple[int,
 
 
 def _folder_fetch(options: dict, dataset: str, year: int, page: int) -> tuple[int, str]:
-    folder = os.path.join(options["base"], f"indicator_code={dataset}", f"request_year={year}", f"page={page}")
+    base = options["base"].removeprefix("file://")
+    if "://" in base:
+        raise ValueError(f"the folder transport reads mounted folders only, not {base}")
+    folder = os.path.join(base, f"indicator_code={dataset}", f"request_year={year}", f"page={page}")
     if not os.path.isdir(folder):
         return 404, ""
     parts = sorted(f for f in os.listdir(folder) if not f.startswith((".", "_")))
@@ -64,13 +67,13 @@ TRANSPORTS = {"http": _http_fetch, "folder": _folder_fetch}
 
 
 def announced_pages(body: str) -> int:
-    """Page count from a reply's metadata; 1 when the reply has none."""
+    """Page count from a reply's metadata; 0 when the reply has none."""
     try:
         doc = json.loads(body)
         pages = doc[0].get("pages") if isinstance(doc, list) and doc and isinstance(doc[0], dict) else None
-        return int(pages) if isinstance(pages, int) and pages > 0 else 1
+        return int(pages) if isinstance(pages, int) and pages > 0 else 0
     except (ValueError, TypeError):
-        return 1
+        return 0
 
 
 class FeedReader(DataSourceReader):
@@ -87,12 +90,13 @@ class FeedReader(DataSourceReader):
 
     def read(self, partition: Request):
         fetch = TRANSPORTS[self.options.get("transport", "http")]
-        page, last = 1, 1
-        while page <= last:
+        page, last, unknown = 1, 0, int(self.options.get("patience", "5"))
+        # Any good reply tells the page count. Until one does, the next pages are tried as well.
+        while page <= (last or unknown):
             status, body = fetch(self.options, partition.dataset, partition.year, page)
-            if page == 1:
-                last = announced_pages(body)
-            yield (partition.dataset, partition.year, page, dt.datetime.now(dt.timezone.utc), status, body)
+            last = max(last, announced_pages(body))
+            if last or status != 404:
+                yield (partition.dataset, partition.year, page, dt.datetime.now(dt.timezone.utc), status, body)
             page += 1
 
 

@@ -1,7 +1,9 @@
 import json
 import os
 
-from aurum.sources.landing import announced_pages, land_feeds
+import pytest
+
+from aurum.sources.landing import TRANSPORTS, announced_pages, land_feeds
 
 
 def _save(root, code, year, page, body):
@@ -27,6 +29,20 @@ def test_every_announced_page_is_landed(spark, scratch_dir):
 
 def test_page_count_of_odd_replies():
     assert announced_pages('[{"pages": 4}, []]') == 4
-    assert announced_pages("<html>busy</html>") == 1
-    assert announced_pages('{"error": "x"}') == 1
-    assert announced_pages('[{"pages": "4"}, null]') == 1
+    assert announced_pages("<html>busy</html>") == 0
+    assert announced_pages('{"error": "x"}') == 0
+    assert announced_pages('[{"pages": "4"}, null]') == 0
+
+
+def test_pages_after_a_bad_first_reply_are_landed(spark, scratch_dir):
+    # Made-up replies: the first page is an error page, the second tells that there are three.
+    good = json.dumps([{"page": 2, "pages": 3}, [{"date": "2024", "value": 1.0}]])
+    for page, body in ((1, "<html>busy</html>"), (2, good), (3, good)):
+        _save(scratch_dir, "EC.TEST.USD", 2024, page, body)
+    landed = land_feeds(spark, [("EC.TEST.USD", 2024)], "folder", f"file://{scratch_dir}")
+    assert sorted(r.page for r in landed.collect()) == [1, 2, 3]
+
+
+def test_folder_transport_refuses_remote_stores():
+    with pytest.raises(ValueError, match="mounted folders"):
+        TRANSPORTS["folder"]({"base": "hdfs://store/replies"}, "EC.TEST.USD", 2024, 1)
