@@ -31,7 +31,7 @@ from aurum.sources.tables import read_table
 
 THRESHOLD = 0.98
 FILTERS = 8  # directions above the common bound for an average vector
-MARGIN = 0.1
+MARGIN = 0.07
 SEED = 7
 SAME = ("label", "same", "check")
 
@@ -144,7 +144,7 @@ def near_vectors(vectors: DataFrame, folder: str) -> DataFrame:
     groups = shared_groups(keys.select("item", F.struct("label", "filter").alias("key")).distinct())
     groups.write.parquet(f"{folder}/groups")
     groups = session.read.parquet(f"{folder}/groups")
-    items = vectors.select(F.col("vec_id").alias("item"), F.col("embedding").cast("array<double>").alias("values")).join(sets.select("item", "weight"), "item")
+    items = vectors.select(F.col("vec_id").alias("item"), F.col("embedding").alias("values")).join(sets.select("item", "weight"), "item")
     count_links(items, groups, similar_vectors).write.parquet(f"{folder}/links")
     links = session.read.parquet(f"{folder}/links")
     classes = components(links.select("item", "root"), f"{folder}/classes")
