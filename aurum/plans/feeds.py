@@ -284,9 +284,9 @@ def late_loads(spark: SparkSession, base_dir: str, lag_years: int = 5) -> DataFr
 _SPOT = """
 sq AS (
   SELECT quote_id, CAST(year(timezone('UTC', requested_at)) AS INTEGER) AS year, requested_at,
-         try(json_type(body)) = 'OBJECT'
-           AND NOT coalesce(list_contains(try(json_keys(body)), 'error')
-                            OR list_contains(try(json_keys(body)), 'message'), false) AS is_obj,
+         try(json_type(body)) = 'OBJECT' AS is_obj,
+         coalesce(list_contains(try(json_keys(body)), 'error')
+                  OR list_contains(try(json_keys(body)), 'message'), false) AS is_error,
          CASE WHEN try(json_type(try(json_extract(body, '$.prev_close_price')))) IN ('DOUBLE', 'UBIGINT', 'BIGINT')
               THEN try(CAST(try(json_extract(body, '$.prev_close_price')) AS DOUBLE)) END AS price,
          http_status
@@ -295,7 +295,7 @@ sq AS (
 sp AS (
   SELECT quote_id, year, requested_at,
          CASE WHEN http_status = 200 AND is_obj AND price > 0 THEN 'ok'
-              WHEN http_status = 200 AND is_obj THEN 'no_price' ELSE 'bad' END AS status,
+              WHEN http_status = 200 AND is_obj AND NOT is_error THEN 'no_price' ELSE 'bad' END AS status,
          CASE WHEN http_status = 200 AND is_obj AND price > 0 THEN price END AS usd_per_troy_ounce
   FROM sq
 )"""
