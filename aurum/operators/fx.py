@@ -11,18 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aurum.operators.dims import bounded, currency_areas
-from aurum.operators.records import FX_INDICATOR, keyed_records, latest_by
+from aurum.operators.records import FX_INDICATOR, ORDER, keyed_records, latest_by
 
 
 def area_currency_rates(records: DataFrame, areas: DataFrame) -> DataFrame:
     """Every FX record of a known area with that area's currency (a bag; NULL values kept).
 
-    Columns: currency, area, year, value, loaded_at, load_id, pos.
+    Columns: currency, area, year, value, from_page, loaded_at, load_id, pos.
     """
     fx = keyed_records(records, [FX_INDICATOR])
     cur = bounded(currency_areas(areas)).withColumnRenamed("area_code", "area")
     return fx.join(cur, "area", "inner").select(
-        "currency", "area", "year", "value", "loaded_at", "load_id", "pos"
+        "currency", "area", "year", "value", *ORDER
     )
 
 
@@ -37,7 +37,7 @@ def exchange_rates(records: DataFrame, areas: DataFrame, last_non_null: bool = T
     if last_non_null:
         fx = fx.where(F.col("value").isNotNull())
     return latest_by(
-        fx, ["currency", "year"], ("loaded_at", "load_id", "pos"), ["value"]
+        fx, ["currency", "year"], ORDER, ["value"]
     ).select("currency", "year", F.col("value").alias("rate"))
 
 
@@ -48,7 +48,7 @@ def rate_conflicts(records: DataFrame, areas: DataFrame, threshold_pct: float =
     spread (max - min) / min * 100. Columns: currency, year, areas, min_rate, max_rate, spread_pct.
     """
     fx = area_currency_rates(records, areas)
-    cur = latest_by(fx, ["currency", "area", "year"], ("loaded_at", "load_id", "pos"), ["value"])
+    cur = latest_by(fx, ["currency", "area", "year"], ORDER, ["value"])
     g = (
         cur.where(F.col("value").isNotNull())
         .groupBy("currency", "year")

@@ -9,8 +9,9 @@ reduced before the shuffle instead of landing whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.window import WindowSpec
 
 from aurum.functions import area_key, is_year_text
 
@@ -28,7 +29,8 @@ PANEL_COLUMNS = {
     CURRENT_ACCOUNT: "current_account_balance_dollars",
 }
 
-_ORDER = ("loaded_at", "load_id", "pos")
+# Records of freshly parsed pages (from_page) come after all landed ones; landed tables lack the column.
+ORDER = ("from_page", "loaded_at", "load_id", "pos")
 
 
 def keyed_records(
@@ -40,9 +42,9 @@ def keyed_records(
 
     ``indicators`` and ``years`` become filters on the raw columns, which the Parquet reader
     uses to skip row groups. Columns: indicator, indicator_name, area, year, value,
-    country_name, loaded_at, load_id, pos.
+    country_name, from_page, loaded_at, load_id, pos.
     """
-    df = records
+    df = records if "from_page" in records.columns else records.withColumn("from_page", F.lit(False))
     if indicators is not None:
         df = df.where(F.col("indicator.id").isin(list(indicators)))
     if years is not None:
@@ -55,6 +57,7 @@ def keyed_records(
         F.col("date").cast("int").alias("year"),
         "value",
         F.col("country.value").alias("country_name"),
+        "from_page",
         "loaded_at",
         "load_id",
         "pos",
@@ -82,12 +85,12 @@ def current_values(
     """One row per (indicator, area, year): the current value and the carried columns.
 
     ``as_of`` limits the records to those loaded at or before that instant (a vintage view).
-    Columns: indicator, area, year, loaded_at, load_id, pos and the carried columns.
+    Columns: indicator, area, year, from_page, loaded_at, load_id, pos and the carried columns.
     """
     df = keyed_records(records, indicators, years)
     if as_of is not None:
         df = df.where(F.col("loaded_at") <= as_of)
-    return latest_by(df, ["indicator", "area", "year"], _ORDER, list(carry))
+    return latest_by(df, ["indicator", "area", "year"], ORDER, list(carry))
 
 
 def year_pair(
@@ -104,7 +107,7 @@ def year_pair(
     Columns: indicator, area, year, the carried columns, previous_value.
     """
     df = keyed_records(records, indicators, [year, year - 1])
-    order = [F.col(c) for c in _ORDER]
+    order = [F.col(c) for c in ORDER]
     cur = F.max(F.when(F.col("year") == year, F.struct(*order, *[F.col(c) for c in carry]))).alias("_c")
     prev = F.max(F.when(F.col("year") == year - 1, F.struct(*order, F.col("value")))).alias("_p")
     g = df.groupBy("indicator", "area").agg(cur, prev).where(F.col("_c").isNotNull())
@@ -117,32 +120,18 @@ def year_pair(
     )
 
 
-def year_snapshot(values: DataFrame, year: int) -> DataFrame:
-    """Current values of ``year`` beside the same key's current value of ``year - 1``.
-
-    ``values`` is a ``current_values`` result carrying ``value`` (and maybe ``country_name``).
-    The previous year is matched exactly, so a gap year gives a NULL previous value.
-    """
-    cur = values.where(F.col("year") == year)
-    prev = values.where(F.col("year") == year - 1).select(
-        "indicator", "area", F.col("value").alias("previous_value")
-    )
-    return cur.join(prev, ["indicator", "area"], "left")
+def year_before(keys: list[str]) -> WindowSpec:
+    """Window over the row of the same keys one calendar year earlier; empty over a gap."""
+    return Window.partitionBy(*keys).orderBy("year").rangeBetween(-1, -1)
 
 
 def with_previous_year(values: DataFrame) -> DataFrame:
     """Every current value beside the same key's value one calendar year earlier.
 
     Adds previous_value and has_previous (a year - 1 row exists, even with a NULL value).
-    A shifted equi-join on (indicator, area, year), never a bare lag, so gap years stay NULL.
+    The window spans one key's years and matches the year itself, so gap years stay NULL.
     """
-    prev = values.select(
-        "indicator",
-        "area",
-        (F.col("year") + 1).alias("year"),
-        F.col("value").alias("previous_value"),
-        F.lit(True).alias("has_previous"),
-    )
-    return values.join(prev, ["indicator", "area", "year"], "left").withColumn(
-        "has_previous", F.coalesce("has_previous", F.lit(False))
+    before = year_before(["indicator", "area"])
+    return values.select(
+        "*", F.first("value").over(before).alias("previous_value"), (F.count(F.lit(1)).over(before) > 0).alias("has_previous")
     )

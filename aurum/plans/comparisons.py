@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aurum.functions import area_prefix, pct_change, ratio_change, safe_div
 from aurum.operators import history, prices, wages
 from aurum.operators.dims import bounded
 from aurum.operators.gold import HISTORY_METRICS
+from aurum.operators.records import year_before
 from aurum.plans import snapshots
 from aurum.plans.sql_common import RATES, WAGE_LINES, YEARLY_PRICES
 from aurum.sources.tables import Inputs
 
 
-def year_before(keys: list[str], value: str):
-    """The value of the same keys exactly one calendar year earlier; NULL over a gap."""
-    return F.max(value).over(Window.partitionBy(*keys).orderBy("year").rangeBetween(-1, -1))
-
-
 def gender_wage_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean annual wage of men and women per dataset, period, area and unit, with the gap in percent.
 
@@ -44,7 +40,7 @@ def gold_price_in_currencies(spark: SparkSession, base_dir: str) -> DataFrame:
         (F.col("usd_per_troy_ounce") * F.col("rate")).alias("local_per_troy_ounce"),
         (F.col("usd_per_kg") * F.col("rate")).alias("local_per_kg"),
     )
-    return local.withColumn("change_pct", ratio_change("local_per_kg", year_before(["currency"], "local_per_kg")))
+    return local.withColumn("change_pct", ratio_change("local_per_kg", F.first("local_per_kg").over(year_before(["currency"]))))
 
 
 def growth_peer_groups(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -63,7 +59,7 @@ def growth_peer_groups(spark: SparkSession, base_dir: str) -> DataFrame:
         .unpivot(["country_iso3_code", "year", "usd_per_kg"], list(HISTORY_METRICS), "metric", "amount")
         .withColumn("gold", F.when(F.col("amount") > 0, safe_div("amount", "usd_per_kg")))
     )
-    growth = amounts.withColumn("growth", ratio_change("gold", year_before(["country_iso3_code", "metric"], "gold")))
+    growth = amounts.withColumn("growth", ratio_change("gold", F.first("gold").over(year_before(["country_iso3_code", "metric"]))))
     means = growth.groupBy("country_iso3_code", "metric").agg(
         F.count("growth").cast("int").alias("years"), F.round(F.avg("growth"), 6).alias("mean_growth_pct")
     )

@@ -131,6 +131,29 @@ def fx_from_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def page_landings(pages: DataFrame) -> DataFrame:
+    """Records of the counted pages in the layout of the landed records, to be read after those.
+
+    A page's fetch is its load: loaded_at is its fetch time, load_id its page id.
+    """
+    return page_src.page_records(page_src.latest_fetches(pages)).select(
+        F.col("page_id").alias("load_id"),
+        "pos",
+        F.struct(F.col("indicator_code").alias("id"), F.col("indicator_name").alias("value")).alias("indicator"),
+        F.struct(F.col("country_id").alias("id"), F.col("country_name").alias("value")).alias("country"),
+        "countryiso3code",
+        "date",
+        "value",
+        F.col("fetched_at").alias("loaded_at"),
+        F.lit(True).alias("from_page"),
+    )
+
+
+def with_page_landings(landed_records: DataFrame, page_records: DataFrame) -> DataFrame:
+    """Landed records and, ranked after them all, those of pages."""
+    return landed_records.withColumn("from_page", F.lit(False)).unionByName(page_records, allowMissingColumns=True)
+
+
 def upsert_records(pages: DataFrame, landed_records: DataFrame) -> DataFrame:
     """Landed current values with parsed page records replacing them key by key.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aurum.functions import ratio_change
 from aurum.operators import gold, history, prices, records
 from aurum.operators.dims import area_dim, bounded, in_scope_areas
 from aurum.operators.records import CURRENT_ACCOUNT, GDP_PPP, GDP_PPP_PER_CAPITA
@@ -102,15 +103,8 @@ def gold_restated_panel(spark: SparkSession, base_dir: str) -> DataFrame:
     g = vals.join(bounded(p), "year", "inner").select(
         "indicator", "area", "year", "value", F.try_divide("value", "usd_per_kg").alias("gold_kg")
     )
-    prev = g.select("indicator", "area", (F.col("year") + 1).alias("year"), F.col("gold_kg").alias("_prev"))
-    return g.join(prev, ["indicator", "area", "year"], "left").select(
-        "indicator",
-        "area",
-        "year",
-        "value",
-        "gold_kg",
-        ((F.try_divide("gold_kg", "_prev") - 1) * 100).alias("change_in_gold"),
-    )
+    before = F.first("gold_kg").over(records.year_before(["indicator", "area"]))
+    return g.withColumn("change_in_gold", ratio_change("gold_kg", before))
 
 
 def top_areas_by_gdp_gold(spark: SparkSession, base_dir: str, top: int = 10) -> DataFrame:

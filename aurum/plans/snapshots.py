@@ -92,7 +92,7 @@ def last_rate_per_currency_compat(spark: SparkSession, base_dir: str) -> DataFra
 def area_currency_rates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every known area's FX record with its currency; unknown areas dropped."""
     inp = Inputs(spark, base_dir)
-    return fx.area_currency_rates(inp.indicator_values(), inp.areas())
+    return fx.area_currency_rates(inp.indicator_values(), inp.areas()).drop("from_page")
 
 
 def shared_currency_rate_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:

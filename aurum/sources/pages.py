@@ -72,8 +72,8 @@ def classify(pages: DataFrame) -> DataFrame:
 def page_records(pages: DataFrame) -> DataFrame:
     """One row per record of each good page, with its 0-based position in the page.
 
-    Columns: page_id, indicator_code, request_year, page, fetched_at, pos, countryiso3code,
-    country_name, date, value.
+    Columns: page_id, indicator_code, indicator_name, request_year, page, fetched_at, pos,
+    countryiso3code, country_id, country_name, date, value.
     """
     c = classify(pages).where(F.col("status") == "ok")
     rec = c.select(
@@ -82,11 +82,13 @@ def page_records(pages: DataFrame) -> DataFrame:
     return rec.select(
         "page_id",
         "indicator_code",
+        F.col("r.indicator.value").alias("indicator_name"),
         "request_year",
         "page",
         "fetched_at",
         "pos",
         F.col("r.countryiso3code").alias("countryiso3code"),
+        F.col("r.country.id").alias("country_id"),
         F.col("r.country.value").alias("country_name"),
         F.col("r.date").alias("date"),
         F.col("r.value").alias("value"),

@@ -30,14 +30,19 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 class Inputs:
-    """The landed tables of one folder, read lazily."""
+    """The landed tables of one folder, read lazily.
 
-    def __init__(self, spark: SparkSession, base_dir: str):
+    Tables given by name stand in for the folder's own. An Inputs can be given wherever a job takes a
+    folder, so a run can feed the same jobs with tables it has brought up to date.
+    """
+
+    def __init__(self, spark: SparkSession, base_dir: str | Inputs, **tables: DataFrame):
         self.spark = spark
-        self.base_dir = base_dir
+        self.base_dir = base_dir.base_dir if isinstance(base_dir, Inputs) else base_dir
+        self.tables = {**(base_dir.tables if isinstance(base_dir, Inputs) else {}), **tables}
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base_dir, name)
+        return self.tables[name] if name in self.tables else read_table(self.spark, self.base_dir, name)
 
     def areas(self) -> DataFrame:
         return self.table("areas")
