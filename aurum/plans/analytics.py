@@ -291,7 +291,7 @@ def wage_to_output_ratio(spark: SparkSession, base_dir: str, year: int = DEFAULT
     lines = lines.join(scope, lines["ref_area"] == scope["area_code"], "inner")
     lines = wages.with_rate(lines, snapshots.rates(spark, base_dir))
     w = lines.groupBy("area_code").agg(F.avg(safe_div("value", "rate")).alias("wage_usd"))
-    gdp = records.current_values(inp.indicator_values(), [GDP_PPP_PER_CAPITA]).where(F.col("year") == year).select(
+    gdp = records.current_values(inp.indicator_values(), [GDP_PPP_PER_CAPITA], years=[year]).select(
         F.col("area").alias("area_code"), F.col("value").alias("gdp_per_capita")
     )
     return w.join(gdp, "area_code", "left").select(

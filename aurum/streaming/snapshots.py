@@ -35,23 +35,19 @@ class SnapshotTable:
         df.write.mode("overwrite").parquet(self.path(version))
 
 
-def run_merge_stream(stream: DataFrame, table: SnapshotTable, merge, checkpoint: str, name: str, on_batch=None) -> None:
+def run_merge_stream(stream: DataFrame, table: SnapshotTable, merge, checkpoint: str) -> None:
     """Drive ``stream`` to the end of its input, merging each micro-batch into ``table``.
 
     ``merge(previous, batch)`` returns the new table contents; ``previous`` is None for the
-    first batch. ``on_batch(batch, batch_id)`` may record per-batch facts (such as counts of
-    rejected input). The query is checkpointed, so a restart neither loses nor repeats input.
+    first batch. The query is checkpointed, so a restart neither loses nor repeats input.
     """
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        if on_batch is not None:
-            on_batch(batch, batch_id)
         table.write(merge(table.read(spark, before=batch_id), batch), batch_id)
 
     query = (
-        stream.writeStream.queryName(name)
-        .foreachBatch(step)
+        stream.writeStream.foreachBatch(step)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -61,7 +57,7 @@ def run_merge_stream(stream: DataFrame, table: SnapshotTable, merge, checkpoint:
         raise query.exception()
 
 
-def run_state_stream(aggregated: DataFrame, table: SnapshotTable, checkpoint: str, name: str) -> None:
+def run_state_stream(aggregated: DataFrame, table: SnapshotTable, checkpoint: str) -> None:
     """Drive a streaming aggregation to the end of its input, writing its full result per batch.
 
     The aggregation's state lives in Spark's state store under ``checkpoint``; in complete
@@ -73,8 +69,7 @@ def run_state_stream(aggregated: DataFrame, table: SnapshotTable, checkpoint: st
         table.write(result, batch_id)
 
     query = (
-        aggregated.writeStream.queryName(name)
-        .outputMode("complete")
+        aggregated.writeStream.outputMode("complete")
         .foreachBatch(step)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)

@@ -3,16 +3,17 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from aurum.operators.gold import MissingPriceError
 from aurum.plans import published, refresh
 from aurum.sinks import writers
-from tests.conftest import data_folder
+from tests.conftest import assert_matches_sql, data_folder
 
 
 def test_yearly_run_resumes_without_rewriting(spark, scratch_dir):
     base = data_folder("sf0.001")
     out = os.path.join(scratch_dir, "run")
     first = refresh.yearly_refresh(spark, base, out_dir=out, steps=refresh.STEPS[: refresh.STEPS.index("history") + 1])
-    assert {r["status"] for r in first.collect()} == {"written"}
+    assert {r["status"] for r in first.collect()} == {"written", "warning"}
     prices_before = spark.read.parquet(os.path.join(out, "prices")).count()
     second = {(r["output"], r["status"]) for r in refresh.yearly_refresh(spark, base, out_dir=out).collect()}
     assert ("prices", "kept") in second and ("history", "kept") in second
@@ -20,20 +21,50 @@ def test_yearly_run_resumes_without_rewriting(spark, scratch_dir):
     assert spark.read.parquet(os.path.join(out, "prices")).count() == prices_before
     history = spark.read.parquet(os.path.join(out, "history"))
     assert history.count() == history.select("country_iso3_code", "year").distinct().count()
-    # The published table equals the stand-alone job on the same prices.
-    gdp = spark.read.parquet(os.path.join(out, "gold/gdp_ppp"))
-    assert gdp.count() == published.gdp_ppp_in_gold(spark, base).count()
+    # A third run writes nothing, and the folder serves no other year.
+    third = refresh.yearly_refresh(spark, base, out_dir=out).collect()
+    assert {r["status"] for r in third} == {"kept"}
+    with pytest.raises(refresh.RunMismatchError):
+        refresh.yearly_refresh(spark, base, year=2023, out_dir=out)
+    # The next run goes on from this one's history and prices.
+    following = os.path.join(scratch_dir, "following")
+    refresh.yearly_refresh(spark, base, year=2023, out_dir=following, steps=["prices", "history"], previous=out)
+    kept = spark.read.parquet(os.path.join(following, "history")).where("year = 2024")
+    assert kept.exceptAll(history.where("year = 2024")).count() == 0 < kept.count() == history.where("year = 2024").count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_published_tables_count_page_records(spark, folder):
+    base = data_folder(folder)
+    assert_matches_sql(refresh.refresh_with_fetched_records(spark, base), refresh.REFRESH_WITH_FETCHED_RECORDS_SQL, base, rel=1e-7)
+
+
+def test_missing_price_stops_the_run_before_it_writes(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "run")
+    with pytest.raises(MissingPriceError):
+        refresh.yearly_refresh(spark, data_folder("sf0.001"), year=1900, out_dir=out)
+    assert not os.path.exists(out)
+
+
+def test_fan_out_writes_the_others_when_one_output_fails(spark, scratch_dir):
+    rows = spark.createDataFrame([("a", 1), ("b", 0), ("c", 2), ("c", 3)], "name string, n int")
+    failing = rows.withColumn("n", F.when(F.col("n") == 0, F.raise_error(F.lit("made up"))).otherwise(F.col("n")))
+    location = os.path.join(scratch_dir, "fan")
+    with pytest.raises(writers.PublishError) as error:
+        writers.fan_out(failing, "name", location)
+    assert list(error.value.failures) == ["b_data"]
+    assert sorted(r["n"] for r in spark.read.parquet(location).collect()) == [1, 2, 3]
 
 
 def test_history_rule_is_counted_while_writing(spark, scratch_dir):
     from aurum.operators import history as hist
 
     base = data_folder("odd")
-    run = refresh.Run(spark, base, os.path.join(scratch_dir, "run"), 2024)
-    run.run(["history"])
+    report = refresh.yearly_refresh(spark, base, out_dir=os.path.join(scratch_dir, "run"), steps=["history"])
+    failed = {r["output"]: r["rows"] for r in report.collect()}["rows failing all_data_exist"]
     merged = spark.read.parquet(os.path.join(scratch_dir, "run", "history"))
-    assert run.warnings["all_data_exist"] == merged.where(~hist.all_metrics_present()).count()
-    assert spark.table("all_countries_metrics_view").count() >= 0
+    assert failed == merged.where(~hist.all_metrics_present()).count()
+    assert spark.table("all_countries_metrics_view").where("year = 2024").count() > 0
 
 
 def test_fan_out_writes_each_area_whole(spark, scratch_dir):
@@ -53,8 +84,9 @@ def test_fan_out_writes_each_area_whole(spark, scratch_dir):
     one = sorted(exp)[0]
     restated = published.country_history_in_gold(spark, base).where(F.col("country_name") == one)
     report = writers.fan_out(restated.limit(1), "country_name", loc)
-    got = {r["country_name"]: r["rows"] for r in report.collect()}
-    assert got[one] == 1 and all(got[n] == exp[n] for n in exp if n != one)
+    assert {r["country_name"]: r["rows"] for r in report.collect()} == {one: 1}
+    stored = {r["country_name"]: r["count"] for r in spark.read.parquet(loc).groupBy("country_name").count().collect()}
+    assert stored[one] == 1 and all(stored[n] == exp[n] for n in exp if n != one)
 
 
 def test_publish_tries_every_table_then_fails(spark, scratch_dir):
@@ -78,6 +110,25 @@ def test_publish_to_embedded_database_round_trip(spark):
     assert rows["gdp_ppp"] == published.gdp_ppp_in_gold(spark, base).count()
     assert rows["minimum_wage"] == published.minimum_wage_in_gold(spark, base).count()
     assert all(r["error"] is None for r in report.collect())
+    assert rows["country_history_data"] == published.country_history_in_gold(spark, base).count()
+
+
+def test_published_contents_come_back_unchanged(spark):
+    base = data_folder("odd")
+    contents = refresh.publish_round_trip(spark, base)
+    table = published.gdp_ppp_in_gold(spark, base)
+    expected = writers.long_rows(table, "gdp_ppp", "country_iso3_code")
+    got = contents.where("table_name = 'gdp_ppp'")
+    assert got.exceptAll(expected).count() == expected.exceptAll(got).count() == 0 < expected.count()
+
+
+def test_silver_tables_come_back_from_the_catalog(spark):
+    base = data_folder("sf0.001")
+    contents = refresh.silver_catalog_tables(spark, base)
+    assert {r["quality"] for r in contents.select("quality").distinct().collect()} == {"silver"}
+    per_table = {r["table_name"]: r["count"] for r in contents.groupBy("table_name").count().collect()}
+    assert per_table["country_history_silver"] == 6 * published.merged_history(spark, base).count()
+    assert len(per_table) == 6
 
 
 def test_price_table_appends_only_missing_years(spark, scratch_dir):
@@ -104,18 +155,26 @@ def test_price_table_appends_only_missing_years(spark, scratch_dir):
 def test_run_lands_configured_feed_first(spark, scratch_dir):
     import json
 
-    # Made-up replies of a two-page feed, saved in the folder layout the transport reads.
+    # Made-up replies of a two-page feed and of the year before, saved in the folder layout the transport reads.
     replies = os.path.join(scratch_dir, "replies")
-    for p in (1, 2):
-        folder = os.path.join(replies, "indicator_code=EC.GDP.PPP.USD", "request_year=2024", f"page={p}")
+    pages = {
+        (2024, 1): [("XZ1", 10.0), ("XZ3", 30.0)],
+        (2024, 2): [("XZ2", 20.0)],
+        (2023, 1): [("XZ3", 15.0)],
+    }
+    for (year, page), values in pages.items():
+        folder = os.path.join(replies, "indicator_code=EC.GDP.PPP.USD", f"request_year={year}", f"page={page}")
         os.makedirs(folder)
-        body = [{"page": p, "pages": 2}, [{"countryiso3code": f"XZ{p}", "date": "2024", "value": 10.0 * p}]]
+        records = [{"countryiso3code": area, "date": str(year), "value": value} for area, value in values]
         with open(os.path.join(folder, "part-0.txt"), "w") as f:
-            f.write(json.dumps(body) + "\n")
-    feed = {"transport": "folder", "base": replies, "requests": [("EC.GDP.PPP.USD", 2024)]}
+            f.write(json.dumps([{"page": page, "pages": 2 if year == 2024 else 1}, records]) + "\n")
+    feed = {"transport": "folder", "base": replies, "requests": [("EC.GDP.PPP.USD", 2024), ("EC.GDP.PPP.USD", 2023)]}
     out = os.path.join(scratch_dir, "run")
-    refresh.yearly_refresh(spark, data_folder("sf0.001"), out_dir=out, steps=["landing", "records"], feed=feed)
-    assert spark.read.parquet(os.path.join(out, "landed/indicator_pages")).count() == 2
+    refresh.yearly_refresh(spark, data_folder("sf0.001"), out_dir=out, feed=feed)
+    assert spark.read.parquet(os.path.join(out, "landed/indicator_pages")).count() == 3
     recs = spark.read.parquet(os.path.join(out, "records/indicator_values"))
-    got = {r["area"]: (r["value"], r["origin"]) for r in recs.where("area LIKE 'XZ%'").collect()}
-    assert got == {"XZ1": (10.0, "page"), "XZ2": (20.0, "page")}
+    got = {r["area"]: (r["value"], r["origin"]) for r in recs.where("area LIKE 'XZ%' AND year = 2024").collect()}
+    assert got == {"XZ1": (10.0, "page"), "XZ2": (20.0, "page"), "XZ3": (30.0, "page")}
+    # Only the area with both years reaches the published table.
+    gold = spark.read.parquet(os.path.join(out, "gold/gdp_ppp")).where("country_iso3_code LIKE 'XZ%'").collect()
+    assert [(r["country_iso3_code"], r["latest_gdp_ppp_dollars"], r["previous_gdp_ppp_dollars"]) for r in gold] == [("XZ3", 30.0, 15.0)]
