@@ -94,19 +94,11 @@ def page_status_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Indicator fetches whose announced pages did not all arrive as good pages."""
     c = page_src.classify(counted_pages(spark, base_dir))
-    announced_pages = F.col("meta.pages")
-    good = (F.col("status") == "ok") & announced_pages.isNotNull()
-    per_page = c.select("indicator_code", "request_year", "page", good.alias("good"), announced_pages.alias("pages"))
-    ann = per_page.groupBy("indicator_code", "request_year").agg(
-        F.max(F.when(F.col("good"), F.col("pages"))).alias("announced")
-    )
-    counted = per_page.join(ann, ["indicator_code", "request_year"]).groupBy(
-        "indicator_code", "request_year", "announced"
-    ).agg(
-        F.count_distinct(
-            F.when(F.col("good") & (F.col("page") >= 1) & (F.col("page") <= F.col("announced")), F.col("page"))
-        ).cast("int").alias("good_pages")
+    good = (F.col("status") == "ok") & F.col("meta.pages").isNotNull()
+    arrived = c.groupBy("indicator_code", "request_year").agg(
+        F.max(F.when(good, F.col("meta.pages"))).alias("announced"), F.collect_set(F.when(good, F.col("page"))).alias("_pages")
     )
+    counted = arrived.withColumn("good_pages", F.size(F.filter("_pages", lambda page: page.between(1, F.col("announced")))))
     return counted.select(
         "indicator_code",
         "request_year",

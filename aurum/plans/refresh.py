@@ -115,7 +115,10 @@ class Run:
 
     # Steps ---------------------------------------------------------------------------
     def prices(self) -> None:
-        self.write("prices", {"prices": self.price_table()})
+        """Write the price table; quotes without a usable price are counted and reported."""
+        if self.write("prices", {"prices": self.price_table()})[0][3] == "written":
+            rejected = parse_quotes(self.inp.spot_quotes()).where(F.col("status") != "ok").count()
+            self.report.append(("prices", "quotes without a price", rejected, "warning"))
 
     def landing(self) -> None:
         """Land every page of the configured feeds; skipped when no feed is configured."""
