@@ -1,7 +1,8 @@
 """Main text of web pages by composite text density.
 
-A page is read into its element tree. Elements that never hold an article (menus, forms, adverts,
-comments and the like) are left out first. Every other element gets a density: characters per tag,
+A page is read into its element tree. Parts around an article (menus, forms, adverts, comments and the
+like) are left out first, by tag or by a whole class name, id or role; one that holds the article itself or
+most of the page's text is kept. Every other element gets a density: characters per tag,
 lowered as links take up more of both. The element whose children's densities sum up highest is the
 core of the article. The article is the `article` or `main` element around it if there is one; else it
 is the core and every subtree as dense as the thinnest element on the way from the core up to the body.
@@ -38,22 +39,29 @@ ARTICLE = frozenset(("article", "main"))
 # An element of the first kind ends at the start of another of its own group.
 ENDS_BEFORE = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 HOLDS_OWN = frozenset("ul ol dl table div article main section body td th blockquote".split())
-# Words in class, id or role that name parts around an article.
+# Classes, ids and roles of parts around an article, as whole names with - for _.
 AROUND = frozenset(
     """ad ads adbox advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies disclaimer footer gdpr header masthead menu modal nav navbar navigation newsletter notice
-    notices popup promo promoted related replies respond search share sharing sidebar social sponsor sponsored subscribe
-    toolbar widget""".split()
+    contentinfo cookie cookies disclaimer footer gdpr menu modal nav navbar navigation newsletter notice notices popup
+    promo promoted related replies respond search share sharing sidebar social sponsor sponsored subscribe toolbar widget
+    ad-container ad-slot ad-unit comment-form comment-list comments-area cookie-banner cookie-consent cookie-notice
+    main-menu main-navigation newsletter-signup related-articles related-posts search-form share-buttons site-footer
+    site-navigation social-links social-share""".split()
 )
+# Names of a site's head; within an article they name its own head, and on a heading the heading.
+HEAD = frozenset("header masthead site-header".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 NAMED = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+FAR_LONGER = 5  # times the text outside a part from which the part is taken for the page's own content
 
 
-def _is_around(tag: str, attributes: str, in_article: bool) -> bool:
+def _seems_around(tag: str, attributes: str, in_article: bool) -> bool:
     if tag in LEFT_OUT or tag == "header" and not in_article:
         return True
     if not attributes or tag in ("html", "body", "main"):
         return False
-    return any(not AROUND.isdisjoint(re.split("[^a-z]+", value.lower())) for value in NAMED.findall(attributes))
+    names = {name for value in NAMED.findall(attributes) for name in value.strip("\"'").lower().replace("_", "-").split()}
+    return not AROUND.isdisjoint(names) or not (in_article or tag in HEADINGS or HEAD.isdisjoint(names))
 
 
 class Page:
@@ -68,7 +76,7 @@ class Page:
         self.flow: list[str] = []
         self.texts: list[tuple[int, int, bool]] = []  # element, characters, within a link
         self.open, self.links, self.articles = [0], 0, 0
-        self.left_out = 0  # depth in `open` from which nothing is kept
+        self.around: set[int] = set()  # elements that by tag or name stand around an article
         at = 0
         for found in MARKUP.finditer(html):
             self._text(html[at : found.start()])
@@ -77,9 +85,11 @@ class Page:
                 (self._close if found[2] else self._start)(tag.lower(), found[4])
         self._text(html[at:])
         self._pop(0)
+        if self.around:
+            self._leave_out()
 
     def _text(self, text: str) -> None:
-        if text and not self.left_out:
+        if text:
             text = unescape(text) if "&" in text else text
             self.flow.append(text)
             if count := len(text.strip()):
@@ -88,14 +98,13 @@ class Page:
     def _start(self, tag: str, attributes: str) -> None:
         if tag not in INLINE:
             self._end_open(("p",))
-            if not self.left_out:
-                self.flow.append("\n")
+            self.flow.append("\n")
         if tag in VOID:
             return
         if tag in ENDS_BEFORE:
             self._end_open(ENDS_BEFORE[tag])
-        if not self.left_out and _is_around(tag, attributes, self.articles > 0):
-            self.left_out = len(self.open)
+        if _seems_around(tag, attributes, self.articles > 0):
+            self.around.add(len(self.tags))
         self.parents.append(self.open[-1])
         self.open.append(len(self.tags))
         self.tags.append(tag)
@@ -120,14 +129,55 @@ class Page:
 
     def _pop(self, depth: int) -> None:
         for element in reversed(self.open[depth:]):
-            if self.tags[element] not in INLINE and not self.left_out:
+            if self.tags[element] not in INLINE:
                 self.flow.append("\n")
             self.end[element] = len(self.flow)
             self.links -= self.tags[element] == "a"
             self.articles -= self.tags[element] in ARTICLE
         del self.open[depth:]
-        if self.left_out and len(self.open) <= self.left_out:
-            self.left_out = 0
+
+    def _leave_out(self) -> None:
+        """Empty the parts around the article, except those that hold it.
+
+        A part holds it if `main` is inside, or an `article` with none or only far shorter ones outside. So
+        does a part with most of the page's text and far more than all such parts leave, if it stands within
+        the article or the page marks none. Text in links does not count. What is in a kept part is judged
+        in turn.
+        """
+        size, has_main = len(self.tags), "main" in self.tags
+        chars, mains, longest = [0] * size, [False] * size, [-1] * size
+        for element, count, linked in self.texts:
+            chars[element] += count * (not linked)
+        part, in_main, in_article, own_longest = [0] * size, [False] * size, [False] * size, [-1] * size
+        for i in range(1, size):
+            above = self.parents[i]
+            part[i] = i if i in self.around else part[above]
+            in_main[i] = in_main[above] or self.tags[i] == "main"
+            in_article[i] = in_article[above] or self.tags[i] in ARTICLE and i not in self.around and in_main[i] >= has_main
+        clear = chars[:]  # text outside the parts within an element
+        for i in range(size - 1, 0, -1):
+            above = self.parents[i]
+            if self.tags[i] in ARTICLE and in_article[i] and i not in self.around:
+                mains[i] |= self.tags[i] == "main"
+                longest[i] = max(longest[i], clear[i])
+                own_longest[part[i]] = max(own_longest[part[i]], clear[i])
+            chars[above] += chars[i]
+            clear[above] += clear[i] * (i not in self.around)
+            mains[above] |= mains[i]
+            longest[above] = max(longest[above], longest[i])
+        outside, outside_longest, gone = clear[0], own_longest[0], [False] * size
+        for i in range(1, size):
+            gone[i] = gone[self.parents[i]]
+            if gone[i] or i not in self.around:
+                continue
+            most = 2 * chars[i] > chars[0] and chars[i] > FAR_LONGER * outside
+            if mains[i] or longest[i] > max(-1, FAR_LONGER * outside_longest) or most and (in_article[i] or longest[0] < 0):
+                outside += clear[i]
+                outside_longest = max(outside_longest, own_longest[i], clear[i] if in_article[i] else -1)
+            else:
+                gone[i] = True
+                self.flow[self.begin[i] : self.end[i]] = [""] * (self.end[i] - self.begin[i])
+        self.texts = [text for text in self.texts if not gone[text[0]]]
 
     def densities(self) -> list[float]:
         """Composite text density of every element."""

@@ -148,6 +148,23 @@ def test_main_text_of_pages(article, text):
     assert main_text.main_text(PAGE.format(article)) == text
 
 
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ('<div class="layout has-sidebar"><article class="post comments-open"><h1 class="entry-header">Head</h1><p>Text.</article></div>', "Head Text."),
+        ('<article><h1 class="header">Head</h1><p>Text.<div class="share">Tell others</div></article>', "Head Text."),
+        ("<form><nav>Menu</nav><article><p>Text.</article><div id=comments><article>So true.</article></div></form>", "Text."),
+        ("<form><nav>Menu</nav><div><p>Long text that goes on for a while.<p>And more of it.</div><div class=ad>Buy!</div></form>", "Long text that goes on for a while. And more of it."),
+        ('<div class="widget"><main><p>Text.</main></div><div class="related"><article>Another story, and a longer one.</article></div>', "Text."),
+        ('<main><div class="widget"><article><p>Text.</article></div><div class="comments"><article>So true.</article></div></main>', "Text."),
+        ('<article><div class="widget"><p>A text of some length.</div><div class="ad">Buy!</div></article>', "A text of some length."),
+        ('<div class="story"><p>A short text.</div><div class="comments"><p>A remark that is longer than the text.</div>', "A short text."),
+    ],
+)
+def test_main_text_within_parts_that_look_like_others(html, text):
+    assert main_text.main_text(f"<body>{html}<footer>Us</footer>") == text
+
+
 def test_main_text_of_odd_pages(spark):
     odd = [None, "", "no markup at all", "<p>open <b>tags", "</div></p>x", "<" * 50, "<article>" * 300 + "deep"]
     pages = spark.createDataFrame([(i, None, html, "x") for i, html in enumerate(odd)], "page_id long, url string, html string, text string")
