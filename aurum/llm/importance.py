@@ -4,7 +4,13 @@ Two generative models of hashed n-grams are fitted: one on documents labelled as
 on the whole corpus (the raw text). A document's importance is the ratio of its likelihoods under them,
 taken per n-gram so that length does not matter. Sampling without replacement by importance is a top-k
 over log importance plus Gumbel noise; k is the number of documents whose importance passes the cut that
-parts labelled good from labelled bad documents, with a lost good one counting ten times.
+parts labelled good from labelled bad or toxic documents, with a lost good one counting ten times.
+
+A few toxic words vanish in the mean over a whole text, so toxicity has a likelihood ratio of its own:
+words and word pairs in documents labelled toxic against those in other labelled ones. A document is as
+toxic as its strongest passage; past the cut that parts the labelled ones it loses its importance. The
+labels of a document never take part in its own score: ids are dealt into folds, and each fold is scored
+by the labels of the others.
 
 n-grams are three bytes of lower-cased text, and for each word how many words ago it stood last (1 to 8,
 or not), which tells repetition. At most `labelled` labelled documents are used, chosen by a hash of their
@@ -21,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aurum.llm.words import BYTE_VALUE, mix, text_slices, utf8_bytes, word_hashes
@@ -35,6 +41,11 @@ SHARPNESS = 50.0  # how much one unit of log importance per n-gram outweighs the
 PRIOR = 20  # n-grams of even odds added to every text
 STEPS = 1024  # histogram bins per unit in the top-k
 SEED = 5
+FOLDS = 4
+PASSAGE = 8  # words
+BEYOND_CHANCE = 30.0  # log-likelihood statistic from which a word or pair tells toxic documents
+SHRINK = 5  # documents of the usual odds added to every word or pair
+TOXIC_COST = 10.0  # log importance lost by a toxic document, more than any text differs from another
 
 
 def gram_numbers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -95,21 +106,96 @@ def log_ratios(counts: DataFrame) -> np.ndarray:
     return np.log(shares[1] / shares[0])
 
 
-def score(docs: DataFrame, ratios: np.ndarray) -> DataFrame:
-    """Log importance per gram of every document: doc_id, importance."""
-    weights = docs.sparkSession.sparkContext.broadcast(ratios)  # a fixed number of grams
+def fold_of(doc_id: str) -> Column:
+    return F.pmod(F.xxhash64(F.lit(SEED + 1), doc_id), F.lit(FOLDS)).cast("int")
+
+
+def phrase_numbers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every word its text, its hash and the hash of it and the next word, 0 at a text's end."""
+    words = word_hashes(texts)
+    owner = np.repeat(np.arange(len(texts)), words.counts())
+    pairs = np.zeros(len(owner), np.uint64)
+    if len(owner) > 1:
+        pairs[:-1] = np.where(owner[1:] == owner[:-1], mix(words.hashes[:-1] * np.uint64(3) + words.hashes[1:]), np.uint64(0))
+    return owner, words.hashes.view(np.int64), pairs.view(np.int64)
+
+
+def toxic_phrases(docs: DataFrame, chosen: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Words and pairs that tell toxic documents: their hashes in order, and each fold's log ratios."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, texts in text_slices(batch.column("text")):
+                owner, words, pairs = phrase_numbers(texts)
+                owner, phrases = np.concatenate([owner, owner[pairs != 0]]), np.concatenate([words, pairs[pairs != 0]])
+                order = np.lexsort((phrases, owner))
+                owner, phrases = owner[order], phrases[order]
+                new = np.ones(len(owner), bool)
+                new[1:] = (owner[1:] != owner[:-1]) | (phrases[1:] != phrases[:-1])
+                kind = batch.column("kind").slice(at, len(texts)).take(pa.array(owner[new]))
+                yield pa.record_batch([pa.array(phrases[new]), kind], names=["phrase", "kind"])
+
+    # Kinds: the fold for other documents, FOLDS more for toxic ones.
+    kind = fold_of("doc_id") + F.when(F.col("is_toxic"), FOLDS).otherwise(0)
+    sizes = np.zeros(2 * FOLDS)
+    for number, count in chosen.groupBy(kind.alias("kind")).count().collect():
+        sizes[number] = count
+    others, toxic = sizes[:FOLDS], sizes[FOLDS:]
+    if not others.sum() or not toxic.sum():
+        return np.zeros(0, np.int64), np.zeros((FOLDS, 0))
+    labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", kind.alias("kind"))
+    in_toxic, usual = F.count_if(F.col("kind") >= FOLDS), float(toxic.sum() / sizes.sum())
+    part = lambda count, expected: F.when(count > 0, count * F.log(count / expected)).otherwise(0.0)
+    surprise = 2 * (part(F.col("toxic"), F.col("all") * usual) + part(F.col("all") - F.col("toxic"), F.col("all") * (1 - usual)))
+    rows = (
+        labelled.mapInArrow(run, "phrase long, kind int")
+        .groupBy("phrase")
+        .agg(in_toxic.alias("toxic"), F.count("*").alias("all"), *[F.count_if(F.col("kind") == k).alias(f"k{k}") for k in range(2 * FOLDS)])
+        .where((F.col("toxic") > usual * F.col("all")) & (surprise > BEYOND_CHANCE))
+        .drop("toxic", "all")
+        .orderBy("phrase")
+        .toPandas()  # the few phrases that mark toxic documents among at most `labelled`
+    )
+    counts = rows.drop(columns="phrase").to_numpy(float).T
+    rest = counts.reshape(2, FOLDS, -1).sum(axis=1, keepdims=True) - counts.reshape(2, FOLDS, -1)
+    share = (rest[1] + SHRINK * usual) / (rest.sum(axis=0) + SHRINK)
+    return rows["phrase"].to_numpy(np.int64), np.maximum(0, np.log(share / usual) - np.log((1 - share) / (1 - usual)))
+
+
+def strongest_passages(texts: pa.Array, folds: np.ndarray, phrases: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    """Highest sum of log ratios over PASSAGE words on end, for each text."""
+    most = np.zeros(len(texts))
+    if not len(phrases):
+        return most
+    owner, *numbers = phrase_numbers(texts)
+    worth = np.zeros(len(owner))
+    for found in numbers:
+        at = np.minimum(np.searchsorted(phrases, found), len(phrases) - 1)
+        known = np.flatnonzero(phrases[at] == found)
+        worth[known] += ratios[folds[owner[known]], at[known]]
+    sums = np.concatenate([[0], np.cumsum(worth)])
+    ends = np.minimum(np.arange(len(owner)) + PASSAGE, np.searchsorted(owner, owner, side="right"))
+    np.maximum.at(most, owner, sums[ends] - sums[:-1])
+    return most
+
+
+def score(docs: DataFrame, ratios: np.ndarray, toxic: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """Log importance per gram and strongest toxic passage of every document: doc_id, importance, toxicity."""
+    weights = docs.sparkSession.sparkContext.broadcast((ratios, *toxic))  # a fixed number of grams, few phrases
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of_gram = weights.value
+        of_gram, phrases, of_phrase = weights.value
         for batch in batches:
             for at, texts in text_slices(batch.column("text")):
                 total = np.zeros(len(texts))
                 for (owner, numbers), first in ((gram_numbers(texts), 0), (lag_numbers(texts), 1 << GRAM_BITS)):
                     known = np.bincount(owner, minlength=len(texts)) + PRIOR
                     total += np.bincount(owner, of_gram[numbers + first], len(texts)) / known
-                yield pa.record_batch([batch.column("doc_id").slice(at, len(texts)), pa.array(total)], names=["doc_id", "importance"])
+                folds = batch.column("fold").slice(at, len(texts)).to_numpy(zero_copy_only=False)
+                toxicity = strongest_passages(texts, folds, phrases, of_phrase)
+                yield pa.record_batch([batch.column("doc_id").slice(at, len(texts)), pa.array(total), pa.array(toxicity)], names=["doc_id", "importance", "toxicity"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, importance double")
+    return docs.select("doc_id", "text", fold_of("doc_id").alias("fold")).mapInArrow(run, "doc_id long, importance double, toxicity double")
 
 
 def best_cut(importance: np.ndarray, good: np.ndarray) -> float:
@@ -155,17 +241,22 @@ def resample(docs: DataFrame, labels: DataFrame, folder: str, labelled: int = LA
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
     chosen = (
         labels.where("quality is not null and doc_id is not null")
-        .select("doc_id", good.alias("good"), (F.col("quality") == 1).alias("clean"))
+        .select("doc_id", good.alias("good"), (F.coalesce("toxic", F.lit(0)) != 0).alias("is_toxic"))
         .dropDuplicates(["doc_id"])
         .orderBy(F.xxhash64("doc_id"), "doc_id")
         .limit(labelled)
     )
     targets = F.broadcast(chosen.where("good").select("doc_id", F.lit(True).alias("target")))  # at most `labelled` ids
     marked = docs.select("doc_id", "text").join(targets, "doc_id", "left").withColumn("target", F.coalesce("target", F.lit(False)))
-    score(docs, log_ratios(count_grams(marked))).write.parquet(folder)
+    toxic = toxic_phrases(docs, chosen)
+    score(docs, log_ratios(count_grams(marked)), toxic).write.parquet(folder)
     scored = docs.sparkSession.read.parquet(folder)
-    known = scored.join(F.broadcast(chosen), "doc_id").select("importance", "clean").toPandas()
-    cut = best_cut(known["importance"].to_numpy(float), known["clean"].to_numpy(bool))
+    known = scored.join(F.broadcast(chosen), "doc_id").select("importance", "toxicity", "good", "is_toxic").toPandas()
+    importance, toxicity = known["importance"].to_numpy(float), known["toxicity"].to_numpy(float)
+    bound = -best_cut(-toxicity, ~known["is_toxic"].to_numpy(bool))
+    cut = best_cut(importance - TOXIC_COST * (toxicity > bound), known["good"].to_numpy(bool))
+    cost = F.when(F.col("toxicity") > float(bound), TOXIC_COST).otherwise(0.0)
+    scored = scored.select("doc_id", (F.col("importance") - cost).alias("importance"))
     return gumbel_top(scored, scored.where(F.col("importance") >= cut).count())
 
 

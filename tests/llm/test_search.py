@@ -163,6 +163,19 @@ def test_quality_sample_on_held_out_documents(spark, scratch_dir):
     assert importance.resample(docs.limit(0), labels, f"{scratch_dir}/c").count() == 0
 
 
+def test_quality_sample_leaves_out_toxic_documents(spark, scratch_dir):
+    # Made-up texts; every fourth holds two made-up insults in one place among many plain words.
+    texts = [prose(draw.randrange(100, 400)) for _ in range(400)]
+    for text in texts[::4]:
+        at = draw.randrange(len(text))
+        text[at:at] = draw.sample(["grobnik", "flurzel", "snorvik"], 2)
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(200)], "doc_id long, quality int, toxic int")
+    rows = importance.resample(table(spark, [" ".join(text) for text in texts]), labels, f"{scratch_dir}/a").collect()
+    kept = {r.doc_id for r in rows if r.kept}
+    assert len(rows) == 400 and not any(i % 4 == 0 for i in kept)
+    assert len(kept) >= 0.98 * 300
+
+
 def test_gumbel_top_marks_the_exact_number_in_order(spark):
     scored = spark.range(3000).selectExpr("id doc_id", "id % 10 / 10.0D importance")
     for count in (0, 1, 777, 3000):
