@@ -17,13 +17,14 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from aurum.llm.words import text_slices, utf8_bytes
+from aurum.llm.words import mix, text_slices, utf8_bytes
 from aurum.session import work_folder
 from aurum.sources.tables import read_table
 
@@ -34,7 +35,7 @@ INSIDE_PERCENT = 50  # a phrase is dropped if so much of it stands inside one lo
 SLOTS = 1 << 24  # indexes of the table of phrases that have reached the least count
 NEVER = 255
 SLICE_BYTES = 4 << 20
-COUNT_SCHEMA = "lang string, words int, phrase string, n long"
+COUNT_SCHEMA = "words int, mark long, n long"
 
 _codes = np.arange(256)
 LOWERED = np.where((_codes >= 65) & (_codes <= 90), _codes + 32, _codes).astype(np.uint8)
@@ -47,29 +48,36 @@ class Positions:
 
     def __init__(self, texts: pa.Array):
         data, offsets = utf8_bytes(texts)
-        inside = np.zeros(len(data) + 2, bool)
-        inside[1:-1] = IN_WORD[data]
-        bounds = np.union1d(np.flatnonzero(ENDS_PIECE[data]), offsets)
-        opens = inside[1:-1] & ~inside[:-2]
-        closes = inside[1:-1] & ~inside[2:]
+        inside = IN_WORD[data]
+        bounds = np.sort(np.concatenate([np.flatnonzero(ENDS_PIECE[data]), offsets]), kind="stable")
+        opens, closes = inside.copy(), inside.copy()
+        opens[1:] &= ~inside[:-1]
+        closes[:-1] &= ~inside[1:]
         edges = offsets[(offsets > 0) & (offsets < len(data))]  # a word never runs on into the next text
-        opens[edges] |= inside[edges + 1]
-        closes[edges - 1] |= inside[edges]
+        opens[edges] |= inside[edges]
+        closes[edges - 1] |= inside[edges - 1]
         starts = np.flatnonzero(opens)
         ends = np.concatenate([[0], np.cumsum(np.flatnonzero(closes) + 1 - starts)]).astype(np.int64)
-        letters = LOWERED[data][inside[1:-1]]
-        words = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(letters)])
-        coded = words.dictionary_encode()
+        letters = pa.py_buffer(LOWERED[data[inside]])
+        coded = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(ends), letters]).dictionary_encode()
         self.names = coded.dictionary
         self.ids = coded.indices.to_numpy().astype(np.int64)
+        self.hashes = pd.util.hash_array(self.names.to_numpy(zero_copy_only=False), categorize=False)
         self.pieces = np.searchsorted(bounds, starts, side="right")
 
     def runs(self, length: int) -> np.ndarray:
         """Where phrases of `length` words start."""
-        last = len(self.ids) - length + 1
-        return np.flatnonzero(self.pieces[: max(last, 0)] == self.pieces[length - 1 :])
+        last = max(len(self.ids) - length + 1, 0)
+        return np.flatnonzero(self.pieces[:last] == self.pieces[length - 1 :])
 
-    def counted(self, at: np.ndarray, length: int) -> tuple[pa.Array, np.ndarray]:
+    def marks(self, lang: str, length: int) -> np.ndarray:
+        """For each place 64 bits that tell phrases of `length` words apart; the lowest ones are their index."""
+        mark = np.full(max(len(self.ids) - length + 1, 0), zlib.crc32(lang.encode()), np.uint64)
+        for step in range(length):
+            mark = mix(mark + self.hashes[self.ids[step : step + len(mark)]])
+        return mark.view(np.int64)
+
+    def spelt(self, at: np.ndarray, length: int) -> tuple[pa.Array, np.ndarray]:
         """The different phrases that start at the given places, and how often each does."""
         code = self.ids[at]
         for step in range(1, length):
@@ -82,62 +90,57 @@ class Positions:
         return phrases.cast(pa.binary()).cast(pa.string()), n
 
 
-def slots(lang: str, hashes: list[np.ndarray]) -> np.ndarray:
-    """Index of phrases from the crc32 of their words, as `slot_source` and SLOTS give it in Spark."""
-    mark = np.int64(zlib.crc32(lang.encode()) << 15)
-    for word in hashes:
-        mark = ((mark & 0x3FFFFFFF) << 33) ^ (mark >> 30) ^ word
-    return mark & (SLOTS - 1)
+def by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Positions]]:
+    for batch in batches:
+        for lang in batch["lang"].unique().to_pylist():
+            for _, texts in text_slices(batch["text"].filter(pc.equal(batch["lang"], lang)), SLICE_BYTES):
+                yield lang, Positions(texts)
 
 
-def slot_source(lang: Column, phrase: Column) -> Column:
-    """64 bits that tell phrases apart; the lowest ones are their index."""
-    start = F.shiftleft(F.crc32(lang), 15)
+def count_due(docs: DataFrame, scan: int, shards: int, longest: int, since: np.ndarray) -> DataFrame:
+    """Counts of the phrases that are due in one scan, not yet summed over tasks.
 
-    def add(mark: Column, word: Column) -> Column:
-        moved = F.shiftleft(mark.bitwiseAND(0x3FFFFFFF), 33)
-        return moved.bitwiseXOR(F.shiftright(mark, 30)).bitwiseXOR(F.crc32(word))
+    `since` holds for each index the scan from which its phrases count as frequent.
+    """
 
-    return F.aggregate(F.split(phrase, " "), start, add)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, found in by_slice(batches):
+            shorter = None
+            for length in range(1, longest + 1):
+                at, marks = found.runs(length), found.marks(lang, length)
+                begin = 0 if shorter is None else np.maximum(shorter[at], shorter[at + 1]).astype(np.int64)
+                due = np.broadcast_to((begin <= scan) & (scan < begin + shards), at.shape)
+                mark, n = np.unique(marks[at[due]], return_counts=True)
+                yield pa.record_batch([pa.repeat(pa.scalar(length, pa.int32()), len(n)), pa.array(mark), pa.array(n)], names=["words", "mark", "n"])
+                shorter = since[marks & (SLOTS - 1)]
 
+    return docs.select("lang", "text").mapInArrow(count, COUNT_SCHEMA)
 
-def count_phrases(docs: DataFrame, scan: int, shards: int, longest: int, since: np.ndarray) -> DataFrame:
-    """Counts of the phrases that are due in one scan, not yet summed over tasks: lang, words, phrase, n.
 
-    `since` holds for each index the scan from which its phrases count as frequent.
-    """
+def spell_out(docs: DataFrame, longest: int, flags: np.ndarray) -> DataFrame:
+    """Texts and counts of the phrases whose index is flagged, not yet summed over tasks."""
 
-    def rows(lang: str, texts: pa.Array) -> Iterator[pa.RecordBatch]:
-        found = Positions(texts)
-        hashes = np.array([zlib.crc32(name) for name in found.names.to_pylist()], np.int64)[found.ids]
-        for length in range(1, longest + 1):
-            at = found.runs(length)
-            begin = 0
-            if length > 1:
-                short = [since[slots(lang, [hashes[at + i + j] for j in range(length - 1)])] for i in (0, 1)]
-                begin = np.maximum(*short).astype(np.int64)
-            at = at[np.broadcast_to((begin <= scan) & (scan < begin + shards), at.shape)]
-            if len(at):
-                phrases, n = found.counted(at, length)
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, found in by_slice(batches):
+            for length in range(longest + 1):
+                if length:
+                    at = found.runs(length)
+                    phrases, n = found.spelt(at[flags[found.marks(lang, length)[at] & (SLOTS - 1)]], length)
+                else:
+                    phrases, n = pa.array([""]), np.array([len(found.ids)])
                 same = [pa.repeat(lang, len(n)), pa.repeat(pa.scalar(length, pa.int32()), len(n))]
-                yield pa.record_batch([*same, phrases, pa.array(n, pa.int64())], names=["lang", "words", "phrase", "n"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lang in batch["lang"].unique().to_pylist():
-                texts = batch["text"].filter(pc.equal(batch["lang"], lang))
-                for _, part in text_slices(texts, SLICE_BYTES):
-                    yield from rows(lang, part)
+                yield pa.record_batch([*same, phrases, pa.array(n)], names=["lang", "words", "phrase", "n"])
 
-    return docs.select("lang", "text").mapInArrow(count, COUNT_SCHEMA)
+    return docs.select("lang", "text").mapInArrow(spell, "lang string, words int, phrase string, n long")
 
 
-def newly_frequent(counts: DataFrame, least: int) -> np.ndarray:
+def reached(counts: DataFrame, least: int) -> np.ndarray:
     """A flag for each index, set where a phrase has reached the least count: SLOTS bits, whatever the input."""
-    sums = counts.groupBy(slot_source(F.col("lang"), F.col("phrase")).alias("source")).agg(F.sum("n").alias("n"))
-    slot = F.col("source").bitwiseAND(SLOTS - 1) + 1
+    slot = F.col("mark").bitwiseAND(SLOTS - 1) + 1
     blocks = (
-        sums.where(F.col("n") >= least)
+        counts.groupBy("mark")
+        .agg(F.sum("n").alias("n"))
+        .where(F.col("n") >= least)
         .groupBy(F.bitmap_bucket_number(slot).alias("block"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
     )
@@ -148,26 +151,25 @@ def newly_frequent(counts: DataFrame, least: int) -> np.ndarray:
     return flags
 
 
-def frequent_phrases(docs: DataFrame, folder: str, least: int = LEAST, longest: int = LONGEST, shards: int = SHARDS) -> tuple[DataFrame, DataFrame]:
-    """Phrases of up to `longest` words with at least `least` occurrences, and the number of words per language."""
-    spark = docs.sparkSession
-    dealt = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", F.monotonically_increasing_id().alias("row"))
-    dealt.where("text is not null").withColumn("shard", F.col("row") % shards).drop("row").write.partitionBy("shard").parquet(f"{folder}/shards")
-    texts = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/shards")
+def frequent_phrases(docs: DataFrame, folder: str, least: int, longest: int, shards: int) -> DataFrame:
+    """Phrases of up to `longest` words with at least `least` occurrences, and the number of all words as phrase of no words.
+
+    The documents have a column `shard`. Columns: lang, words, phrase, n.
+    """
     since, scan, latest, scans = np.full(SLOTS, NEVER, np.uint8), 0, 0, []
     while scan < latest + shards:
-        scans.append(f"{folder}/scans/{scan}")
-        count_phrases(texts.where(F.col("shard") == scan % shards), scan, shards, longest, since).write.parquet(scans[-1])
-        if scan < shards * (longest - 1):  # later scans hold the longest phrases only
-            flags = newly_frequent(spark.read.schema(COUNT_SCHEMA).parquet(*scans).where(F.col("words") < longest), least)
-            fresh = flags & (since == NEVER)
+        scans.append(f"{folder}/{scan}")
+        count_due(docs.where(F.col("shard") == scan % shards), scan, shards, longest, since).write.parquet(scans[-1])
+        counts = docs.sparkSession.read.schema(COUNT_SCHEMA).parquet(*scans)
+        if scan < shards * (longest - 1):  # later scans hold phrases of the greatest length only
+            fresh = reached(counts.where(F.col("words") < longest), least) & (since == NEVER)
             if fresh.any():
                 since[fresh] = latest = scan + 1
         scan += 1
-    counts = spark.read.schema(COUNT_SCHEMA).parquet(*scans)
-    totals = counts.groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    totals.write.parquet(f"{folder}/frequent")
-    return spark.read.parquet(f"{folder}/frequent"), counts.where("words = 1").groupBy("lang").agg(F.sum("n").alias("n"))
+    flags = (since != NEVER) | reached(counts.where(F.col("words") == longest), least)
+    # Two phrases can share a mark, so the counts that leave here are taken from the texts themselves.
+    totals = spell_out(docs, longest, flags).groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+    return totals.where((F.col("n") >= least) | (F.col("words") == 0))
 
 
 def part(phrase: str, start: Column, length: Column) -> Column:
@@ -213,9 +215,15 @@ def collocations(docs: DataFrame, folder: str, top: int = 2000, least: int = LEA
     `a` counts the phrase, `l` and `r` the two parts of its weakest cut, `n` all words of the language; the score is
     a million times a * a / (l * r), rounded down. Equal scores go by `a`, then by the phrase's bytes.
     """
-    frequent, sizes = frequent_phrases(docs, folder, least, longest, shards)
+    spark = docs.sparkSession
+    dealt = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", (F.monotonically_increasing_id() % shards).alias("shard"))
+    dealt.where("text is not null").write.partitionBy("shard").parquet(f"{folder}/shards")
+    texts = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/shards")
+    frequent_phrases(texts, f"{folder}/scans", least, longest, shards).write.parquet(f"{folder}/frequent")
+    frequent = spark.read.parquet(f"{folder}/frequent")
     best = first_of_each(standing_alone(weakest_cuts(frequent), frequent, inside_percent), top)
-    return best.join(sizes, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    sizes = frequent.where("words = 0").select("lang", F.col("n").alias("all_words"))
+    return best.join(sizes, "lang").select("lang", "rank", "phrase", "a", "l", "r", F.col("all_words").alias("n"), "score")
 
 
 def document_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
