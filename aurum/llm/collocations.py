@@ -2,9 +2,9 @@
 
 The texts are dealt into shards that are scanned in a cycle. Single words are counted from the first scan on.
 A longer phrase is counted from the scan after both phrases it overlaps (all words but the last, all but the
-first) have reached the least count, and goes on for one full cycle, so its count is that of all texts while
-phrases of several lengths share each scan. Which phrases have reached the count is kept in a table of fixed
-size, indexed by a hash: two phrases with one index only make a phrase be counted earlier or in vain, never wrongly.
+first) have reached the least count, until it has reached that count itself or a full cycle is over, so phrases of
+several lengths share each scan. Those that have reached it get their full counts in one last cycle. They are kept in
+a table of fixed size, indexed by a hash: two phrases with one index only make one of them be counted in vain.
 
 Words are what stands between spaces, tabs and marks `.,;:!?` or line ends; no phrase crosses a mark or line end.
 A-Z counts as a-z. A null text has no words, a null language is `und`, rows that repeat count each time, and
@@ -35,7 +35,7 @@ INSIDE_PERCENT = 50  # a phrase is dropped if so much of it stands inside one lo
 SLOTS = 1 << 24  # indexes of the table of phrases that have reached the least count
 NEVER = 255
 SLICE_BYTES = 4 << 20
-COUNT_SCHEMA = "words int, mark long, n long"
+COUNT_SCHEMA = "begin int, mark long, n long"
 
 _codes = np.arange(256)
 LOWERED = np.where((_codes >= 65) & (_codes <= 90), _codes + 32, _codes).astype(np.uint8)
@@ -98,29 +98,35 @@ def by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Positions
 
 
 def count_due(docs: DataFrame, scan: int, shards: int, longest: int, since: np.ndarray) -> DataFrame:
-    """Counts of the phrases that are due in one scan, not yet summed over tasks.
+    """Counts of the phrases that are due in one scan, with the scan in which their cycle began, not yet summed.
 
     `since` holds for each index the scan from which its phrases count as frequent.
     """
+    packed = zlib.compress(since.tobytes(), 1)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        since = np.frombuffer(zlib.decompress(packed), np.uint8)
         for lang, found in by_slice(batches):
             shorter = None
             for length in range(1, longest + 1):
                 at, marks = found.runs(length), found.marks(lang, length)
-                begin = 0 if shorter is None else np.maximum(shorter[at], shorter[at + 1]).astype(np.int64)
-                due = np.broadcast_to((begin <= scan) & (scan < begin + shards), at.shape)
-                mark, n = np.unique(marks[at[due]], return_counts=True)
-                yield pa.record_batch([pa.repeat(pa.scalar(length, pa.int32()), len(n)), pa.array(mark), pa.array(n)], names=["words", "mark", "n"])
-                shorter = since[marks & (SLOTS - 1)]
+                known = since[marks & (SLOTS - 1)]
+                begin = np.zeros(len(at), np.int64) if shorter is None else np.maximum(shorter[at], shorter[at + 1]).astype(np.int64)
+                shorter = known
+                due = (begin <= scan) & (scan < begin + shards) & (known[at] == NEVER)
+                mark, first, n = np.unique(marks[at[due]], return_index=True, return_counts=True)
+                columns = [pa.array(begin[due][first].astype(np.int32)), pa.array(mark), pa.array(n)]
+                yield pa.record_batch(columns, names=["begin", "mark", "n"])
 
     return docs.select("lang", "text").mapInArrow(count, COUNT_SCHEMA)
 
 
 def spell_out(docs: DataFrame, longest: int, flags: np.ndarray) -> DataFrame:
     """Texts and counts of the phrases whose index is flagged, not yet summed over tasks."""
+    packed = zlib.compress(flags.tobytes(), 1)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        flags = np.frombuffer(zlib.decompress(packed), bool)
         for lang, found in by_slice(batches):
             for length in range(longest + 1):
                 if length:
@@ -160,15 +166,14 @@ def frequent_phrases(docs: DataFrame, folder: str, least: int, longest: int, sha
     while scan < latest + shards:
         scans.append(f"{folder}/{scan}")
         count_due(docs.where(F.col("shard") == scan % shards), scan, shards, longest, since).write.parquet(scans[-1])
-        counts = docs.sparkSession.read.schema(COUNT_SCHEMA).parquet(*scans)
-        if scan < shards * (longest - 1):  # later scans hold phrases of the greatest length only
-            fresh = reached(counts.where(F.col("words") < longest), least) & (since == NEVER)
-            if fresh.any():
-                since[fresh] = latest = scan + 1
+        running = docs.sparkSession.read.schema(COUNT_SCHEMA).parquet(*scans[-shards:]).where(F.col("begin") > scan - shards)
+        fresh = reached(running, least) & (since == NEVER)
         scan += 1
-    flags = (since != NEVER) | reached(counts.where(F.col("words") == longest), least)
+        since[fresh] = scan
+        if fresh.any() and scan <= shards * (longest - 1):  # later only phrases of the greatest length are fresh
+            latest = scan
     # Two phrases can share a mark, so the counts that leave here are taken from the texts themselves.
-    totals = spell_out(docs, longest, flags).groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
+    totals = spell_out(docs, longest, since != NEVER).groupBy("lang", "words", "phrase").agg(F.sum("n").alias("n"))
     return totals.where((F.col("n") >= least) | (F.col("words") == 0))
 
 
@@ -217,7 +222,7 @@ def collocations(docs: DataFrame, folder: str, top: int = 2000, least: int = LEA
     """
     spark = docs.sparkSession
     dealt = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", (F.monotonically_increasing_id() % shards).alias("shard"))
-    dealt.where("text is not null").write.partitionBy("shard").parquet(f"{folder}/shards")
+    dealt.where("text is not null").write.partitionBy("shard").option("compression", "zstd").parquet(f"{folder}/shards")
     texts = spark.read.schema("lang string, text string, shard int").parquet(f"{folder}/shards")
     frequent_phrases(texts, f"{folder}/scans", least, longest, shards).write.parquet(f"{folder}/frequent")
     frequent = spark.read.parquet(f"{folder}/frequent")
