@@ -21,7 +21,7 @@ from aurum.plans.snapshots import DEFAULT_YEAR
 from aurum.session import work_folder
 from aurum.sinks import writers
 from aurum.sources import paths
-from aurum.sources.landing import land_feeds
+from aurum.sources.landing import land_feeds, request_report
 from aurum.sources.spot import parse_quotes
 from aurum.sources.tables import Inputs
 
@@ -121,14 +121,16 @@ class Run:
             self.report.append(("prices", "quotes without a price", rejected, "warning"))
 
     def landing(self) -> None:
-        """Land every page of the configured feeds; skipped when no feed is configured."""
+        """Land every page of the configured feeds and report requests that lack some; skipped without a feed."""
         if not self.feed:
             return
         landed = land_feeds(
             self.spark, self.feed["requests"], self.feed["transport"], self.feed["base"],
-            **self.feed.get("options", {}),
+            self.feed.get("headers"), **self.feed.get("options", {}),
         ).withColumn("page_id", F.monotonically_increasing_id())
-        self.write("landing", {"landed/indicator_pages": landed})
+        if self.write("landing", {"landed/indicator_pages": landed})[0][3] == "written":
+            received = request_report(self.read("landed/indicator_pages")).where("complete")
+            self.report.append(("landing", "requests not fully received", len(set(self.feed["requests"])) - received.count(), "warning"))
 
     def records(self) -> None:
         """Write the records of all pages, then the current value of every key they and the landed ones give."""
