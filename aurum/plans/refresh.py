@@ -20,6 +20,7 @@ from aurum.plans import feeds, published, snapshots
 from aurum.plans.snapshots import DEFAULT_YEAR
 from aurum.session import work_folder
 from aurum.sinks import writers
+from aurum.sinks.publication import Publication, quoted
 from aurum.sources import paths
 from aurum.sources.landing import land_feeds, request_report
 from aurum.sources.spot import parse_quotes
@@ -278,16 +279,37 @@ SNAPSHOT_TABLES = {
 HISTORY_TABLE = "country_history_data"
 
 
-def _quoted(name: str) -> str:
-    return '"' + name.replace('"', '""') + '"'
-
-
 def _database(url: str | None, folder: str, properties: dict | None) -> tuple[str, dict]:
     url = url or f"jdbc:derby:{folder}/db;create=true"
     driver = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"} if url.startswith("jdbc:derby:") else {}
     return url, driver | (properties or {})
 
 
+def history_tables(spark: SparkSession, base_dir: str, year: int, folder: str) -> dict[str, DataFrame]:
+    """The restated history, written to `folder` first, and the part of each published area."""
+    published.country_history_in_gold(spark, base_dir, year).write.parquet(f"{folder}/history")
+    restated = spark.read.parquet(f"{folder}/history")
+    # The names of published areas: a few hundred at most.
+    scope = in_scope_areas(Inputs(spark, base_dir).areas()).select(F.col("area_code").alias("country_iso3_code"))
+    own = restated.join(F.broadcast(scope), "country_iso3_code", "left_semi")
+    names = sorted(row["country_name"] for row in own.where("country_name is not null").select("country_name").distinct().collect())
+    return {HISTORY_TABLE: restated, **{f"{name}_data": own.where(F.col("country_name") == name) for name in names}}
+
+
+def database_tables(spark: SparkSession, base_dir: str, year: int, folder: str) -> dict[str, DataFrame]:
+    """All tables that a year's publication puts in the database, by name."""
+    return {name: job(spark, base_dir, year) for name, job in SNAPSHOT_TABLES.items()} | history_tables(spark, base_dir, year, folder)
+
+
+def publish_atomically(
+    spark: SparkSession, base_dir: str, year: int = DEFAULT_YEAR, url: str | None = None, properties=None
+) -> DataFrame:
+    """Publish all result tables as one set and report the rows of each; readers see the old set until all are there."""
+    folder = work_folder(spark, "publish")
+    publication = Publication(spark, *_database(url, folder, properties))
+    return writers.outcomes_frame(spark, publication.replace(database_tables(spark, base_dir, year, folder)))
+
+
 def publish(spark: SparkSession, base_dir: str, year: int, folder: str, url: str, properties: dict) -> list[writers.Outcome]:
     """Overwrite the five snapshot tables, the whole history and one history table per published area.
 
@@ -298,7 +320,7 @@ def publish(spark: SparkSession, base_dir: str, year: int, folder: str, url: str
 
     def attempt(tables: dict[str, DataFrame]) -> None:
         try:
-            outcomes.extend(writers.write_jdbc_tables({_quoted(name): df for name, df in tables.items()}, url, properties))
+            outcomes.extend(writers.write_jdbc_tables({quoted(name): df for name, df in tables.items()}, url, properties))
         except writers.PublishError as error:
             failures.update(error.failures)
 
@@ -310,16 +332,11 @@ def publish(spark: SparkSession, base_dir: str, year: int, folder: str, url: str
         else:
             attempt({name: table})
     try:
-        published.country_history_in_gold(spark, base_dir, year).write.parquet(f"{folder}/history")
+        histories = history_tables(spark, base_dir, year, folder)
     except Exception as error:
         failures[HISTORY_TABLE] = f"{type(error).__name__}: {error}"
     else:
-        restated = spark.read.parquet(f"{folder}/history")
-        # The names of published areas: a few hundred at most.
-        scope = in_scope_areas(Inputs(spark, base_dir).areas()).select(F.col("area_code").alias("country_iso3_code"))
-        own = restated.join(F.broadcast(scope), "country_iso3_code", "left_semi")
-        names = sorted(row["country_name"] for row in own.where("country_name is not null").select("country_name").distinct().collect())
-        attempt({HISTORY_TABLE: restated, **{f"{name}_data": own.where(F.col("country_name") == name) for name in names}})
+        attempt(histories)
     if failures:
         raise writers.PublishError(failures)
     return outcomes
