@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from aurum.functions import area_prefix, pct_change, ratio_change, safe_div
 from aurum.operators import history, prices, wages
@@ -11,6 +12,7 @@ from aurum.operators.dims import bounded
 from aurum.operators.gold import HISTORY_METRICS
 from aurum.operators.records import year_before
 from aurum.plans import snapshots
+from aurum.plans.analytics import HISTORY_DEDUP_SQL
 from aurum.plans.sql_common import RATES, WAGE_LINES, YEARLY_PRICES
 from aurum.sources.tables import Inputs
 
@@ -43,6 +45,34 @@ def gold_price_in_currencies(spark: SparkSession, base_dir: str) -> DataFrame:
     return local.withColumn("change_pct", ratio_change("local_per_kg", F.first("local_per_kg").over(year_before(["currency"]))))
 
 
+def dollar_gains_gold_losses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of years in which an area's wages or output grew in dollars but shrank in gold, with both changes over the run.
+
+    A year counts if it and the one before have positive amounts and prices. Runs are as long as possible.
+    """
+    inp = Inputs(spark, base_dir)
+    price = bounded(prices.yearly_prices(inp.gold_prices()).where("usd_per_kg > 0").select("year", "usd_per_kg"))
+    metrics = F.explode(F.array(*(F.struct(F.lit(m).alias("metric"), F.col(m).alias("amount")) for m in HISTORY_METRICS))).alias("m")
+    rows = history.dedup(inp.history_rows()).select("country_iso3_code", "year", metrics).select("country_iso3_code", "year", "m.*")
+    rows = rows.where("amount > 0").join(price, "year").withColumn("gold", F.col("amount") / F.col("usd_per_kg"))
+
+    # At most one row per calendar year in each window.
+    series = Window.partitionBy("country_iso3_code", "metric").orderBy("year")
+    before = F.lag(F.struct("year", "amount", "gold")).over(series)
+    rows = rows.withColumn("before", before).where(
+        "before.year = year - 1 and amount > before.amount and gold < before.gold"
+    )
+    runs = rows.withColumn("run", F.col("year") - F.row_number().over(series)).groupBy("country_iso3_code", "metric", "run")
+    first, last = F.min_by("before", "year"), F.max_by(F.struct("amount", "gold"), "year")
+    return runs.agg(
+        F.min("year").alias("first_year"),
+        F.max("year").alias("last_year"),
+        F.count("*").cast("int").alias("years"),
+        ((last["amount"] / first["amount"] - 1) * 100).alias("dollars_pct"),
+        ((last["gold"] / first["gold"] - 1) * 100).alias("gold_pct"),
+    ).drop("run")
+
+
 def growth_peer_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quartile of each economy's mean yearly growth in gold, for every history metric.
 
@@ -115,3 +145,20 @@ SELECT country_iso3_code, metric, years, mean,
        CASE WHEN mean IS NOT NULL THEN 1 + (4 * (rank() OVER (PARTITION BY metric ORDER BY mean NULLS LAST) - 1))
             // count(mean) OVER (PARTITION BY metric) END
 FROM means"""
+
+DOLLAR_GAINS_GOLD_LOSSES_SQL = "WITH " + YEARLY_PRICES + ", best AS (" + HISTORY_DEDUP_SQL + """), long AS (
+  UNPIVOT (SELECT * EXCLUDE (copies, country_name) FROM best)
+  ON minimum_wage, average_wage, gdp_ppp_dollars, gdp_ppp_per_capita_dollars, current_account_balance_dollars
+  INTO NAME metric VALUE amount
+), priced AS (
+  SELECT l.*, amount / usd_per_kg AS gold FROM long l JOIN price USING (year) WHERE amount > 0 AND usd_per_kg > 0
+), counted AS (
+  SELECT n.*, p.amount AS old_amount, p.gold AS old_gold,
+         n.year - row_number() OVER (PARTITION BY n.country_iso3_code, n.metric ORDER BY n.year) AS run
+  FROM priced n JOIN priced p ON p.country_iso3_code = n.country_iso3_code AND p.metric = n.metric AND p.year = n.year - 1
+  WHERE n.amount > p.amount AND n.gold < p.gold
+)
+SELECT country_iso3_code, metric, min(year) AS first_year, max(year) AS last_year, CAST(count(*) AS INTEGER) AS years,
+       (arg_max(amount, year) / arg_min(old_amount, year) - 1) * 100 AS dollars_pct,
+       (arg_max(gold, year) / arg_min(old_gold, year) - 1) * 100 AS gold_pct
+FROM counted GROUP BY country_iso3_code, metric, run"""

@@ -108,6 +108,24 @@ def page_completeness(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def failed_fetch_fallbacks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current values that rest on older landed records, since the last fetch of their indicator and year was incomplete.
+
+    ``value`` and ``loaded_at`` are those of the landed record. `page_completeness` lists all incomplete fetches, also
+    those without any older value.
+    """
+    # One row per incomplete request, so both tables are reduced to those before they meet.
+    failed = page_completeness(spark, base_dir).where("not complete").select(
+        F.col("indicator_code").alias("indicator"), F.col("request_year").alias("year")
+    )
+    received = page_src.page_records(counted_pages(spark, base_dir)).where(is_year_text("date")).select(
+        F.col("indicator_code").alias("indicator"), area_key("countryiso3code").alias("area"), F.col("date").cast("int").alias("year")
+    )
+    landed = records.current_values(Inputs(spark, base_dir).indicator_values()).where("value is not null")
+    kept = landed.join(failed, ["indicator", "year"], "left_semi").join(received, ["indicator", "area", "year"], "left_anti")
+    return kept.select("indicator", "area", "year", "value", "loaded_at")
+
+
 def fx_from_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exchange rate per currency and requested year straight from the raw FX pages."""
     inp = Inputs(spark, base_dir)
@@ -407,6 +425,13 @@ SELECT a.indicator_code, a.request_year, a.announced,
 FROM ann a JOIN pg p USING (indicator_code, request_year)
 GROUP BY a.indicator_code, a.request_year, a.announced"""
 
+FAILED_FETCH_FALLBACKS_SQL = "WITH complete AS (" + PAGE_COMPLETENESS_SQL + "), received AS (" + PARSE_INDICATOR_PAGES_SQL + ")," + CURRENT_VALUES + """
+SELECT indicator, area, year, value, loaded_at FROM cur
+WHERE value IS NOT NULL
+  AND EXISTS (FROM complete c WHERE NOT c.complete AND c.indicator_code = cur.indicator AND c.request_year = cur.year)
+  AND NOT EXISTS (FROM received r WHERE r.indicator_code = cur.indicator AND upper(trim(r.countryiso3code)) = cur.area
+                  AND r.date = CAST(cur.year AS VARCHAR))"""
+
 FX_FROM_PAGES_SQL = "WITH " + _PAGES + """
 SELECT currency, year, rate FROM (
   SELECT a.currency_code AS currency, p.request_year AS year, p.r.value AS rate,

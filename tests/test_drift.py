@@ -55,5 +55,5 @@ def test_a_new_load_is_judged_without_the_records_of_earlier_ones(spark, scratch
     summaries = drift.store_summaries(load(3, 1000).unionByName(load(2, 1)), f"{scratch_dir}/loads")
     assert summaries.count() == 3
     row = drift.drift(summaries, load(3, 1000), f"{scratch_dir}/new").collect()
-    assert len(row) == 1 and row[0].earlier_count == 200 and row[0].outside_share == 0.99
+    assert len(row) == 1 and row[0].earlier_count == 200 and row[0].outside_share == 1.0  # 0 is below the earlier ones, the rest above
     assert drift.drift(summaries, spark.createDataFrame([], schema), f"{scratch_dir}/none").count() == 0
