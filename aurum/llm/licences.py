@@ -99,7 +99,9 @@ def licence_spans(docs: DataFrame, templates: Sequence[Template] = PHRASES + NOT
         F.max("n_words").alias("n_words"), F.min("place").alias("first"), F.max("place").alias("last"), F.collect_set("at").alias("covered")
     )
     along = Window.partitionBy("doc_id", "template").orderBy("diagonal")
-    far = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > GAP)
+    # A diagonal that covers its template is a notice by itself; notices may stand close behind each other.
+    whole = F.size(F.array_distinct("covered")) == F.col("n_grams")
+    far = F.col("exact") | whole | F.lag(whole).over(along) | (F.col("diagonal") - F.lag("diagonal").over(along) > GAP)
     merged = (
         diagonals.withColumn("begins", F.coalesce(far, F.lit(True)).cast("int"))
         .withColumn("span", F.sum("begins").over(along))

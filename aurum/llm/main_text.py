@@ -27,7 +27,8 @@ from aurum.sources.tables import read_table
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
-    |<(script|style|template|noscript|iframe|svg|title|textarea|select)\b[^>]*>.*?(?:</\1\s*>|\Z)
+    |<svg(?=[\s/])[^>]*/>
+    |<(script|style|template|noscript|iframe|svg|title|textarea|select)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)
     |<[!?][^>]*>
     |<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>""",
     re.S | re.I | re.X,

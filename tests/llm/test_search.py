@@ -200,3 +200,10 @@ def test_pipeline_stages_on_small_tables(spark, scratch_dir):
     assert sorted(left) == [0, 3, 4, 5]
     assert left[3].text.startswith("mail me at <email> ") and left[3].n_chars == len(left[3].text)
     assert {r.doc_id for r in corpus_pipeline.run(spark, scratch_dir).collect()} == {0, 3, 4, 5}
+
+
+def test_licence_notices_close_behind_each_other_all_count(spark):
+    notice = "Licensed under CC BY"
+    texts = [notice, f"{notice}\n{notice}", "word " * 30 + f"{notice}. " * 6]
+    found = licences.licence_spans(table(spark, texts)).where("label = 'cc'").collect()
+    assert sorted((r.doc_id, r.first_word) for r in found) == [(0, 0), (1, 0), (1, 4), *((2, 30 + 4 * i) for i in range(6))]

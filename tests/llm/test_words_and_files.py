@@ -171,3 +171,9 @@ def test_main_text_of_odd_pages(spark):
     found = {r.page_id: r.text for r in main_text.extract_main_text(pages).collect()}
     assert found == {0: "", 1: "", 2: "no markup at all", 3: "open tags", 4: "x", 5: "<" * 50, 6: "deep"}
     assert main_text.extract_main_text(pages.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("part", ["<svg-icon>i</svg-icon>", '<title-bar name="a">b</title-bar>', '<svg viewBox="0 0 1 1"/>', "<select-one></select-one>", "<svg\n/>"])
+def test_main_text_goes_on_behind_parts_named_like_left_out_ones(part):
+    text = main_text.main_text(f"<body><article><p>One two three.</p>{part}<p>Four five six.</p></article></body>")
+    assert text.startswith("One two three.") and text.endswith("Four five six.")
