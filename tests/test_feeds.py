@@ -1,6 +1,7 @@
 import pytest
 
-from aurum.plans import feeds
+from aurum.plans import feeds, valuation
+from aurum.streaming import changes
 from tests.conftest import assert_matches_sql, data_folder
 
 CASES = [
@@ -12,6 +13,9 @@ CASES = [
     (feeds.parse_indicator_pages, feeds.PARSE_INDICATOR_PAGES_SQL),
     (feeds.page_status_report, feeds.PAGE_STATUS_REPORT_SQL),
     (feeds.page_completeness, feeds.PAGE_COMPLETENESS_SQL),
+    (feeds.failed_fetch_fallbacks, feeds.FAILED_FETCH_FALLBACKS_SQL),
+    (valuation.gold_value_at_landing, valuation.GOLD_VALUE_AT_LANDING_SQL),
+    (changes.yoy_change_stream, changes.YOY_CHANGE_STREAM_SQL),
     (feeds.fx_from_pages, feeds.FX_FROM_PAGES_SQL),
     (feeds.indicator_records_upsert, feeds.INDICATOR_RECORDS_UPSERT_SQL),
     (feeds.wage_csv_typed, feeds.WAGE_CSV_TYPED_SQL),
