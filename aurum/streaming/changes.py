@@ -23,41 +23,36 @@ from aurum.streaming.jobs import file_stream
 ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 PROVIDER = "spark.sql.streaming.stateStore.providerClass"
 CORRECTION = "indicator string, area string, year int, value double, previous_value double, updated long, correction long"
+SERIES = "corrections long, years array<struct<year: int, loaded: long, load_id: long, pos: int, value: double>>"
 Correction = Row("indicator", "area", "year", "value", "previous_value", "updated", "correction")
 CORRECTIONS = "indicator string, area string, year int, value double, previous_value double, percentage_change double, updated_at timestamp, correction long"
 
 
 class Series(StatefulProcessor):
-    """Years of one series, each with its current record, and the number of corrections passed on so far."""
+    """The current record of each year of one series, and the number of corrections passed on so far.
 
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.years = handle.getMapState("years", "year int", "loaded long, load_id long, pos int, value double")
-        self.corrections = handle.getValueState("corrections", "number long")
+    All years are one value, read and written once per batch; there are as many as the calendar has.
+    """
 
-    def held(self, year: int) -> tuple | None:
-        return tuple(self.years.getValue((year,))) if self.years.containsKey((year,)) else None
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.series = handle.getValueState("series", SERIES)
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        newest = {}
+        number, years = self.series.get() if self.series.exists() else (0, [])
+        held = {year: tuple(record) for year, *record in years}
+        corrected = set()
         for row in rows:
             record = row.loaded, row.load_id, row.pos, row.value
-            if row.year not in newest or record[:3] > newest[row.year][:3]:
-                newest[row.year] = record
-        corrected = set()
-        for year, record in newest.items():
-            held = self.held(year)
-            if held is None or record[:3] > held[:3]:
-                self.years.updateValue((year,), record)
-                corrected |= {year, year + 1}
-        number = self.corrections.get()[0] if self.corrections.exists() else 0
-        for year in sorted(corrected):
-            now, before = self.held(year), self.held(year - 1)
-            if now:
-                number += 1
-                previous, since = (before[3], max(now[0], before[0])) if before else (None, now[0])
-                yield Correction(*key, year, now[3], previous, since, number)
+            if row.year not in held or record[:3] > held[row.year][:3]:
+                held[row.year] = record
+                corrected |= {row.year, row.year + 1}
+        for year in sorted(corrected & held.keys()):
+            now, before = held[year], held.get(year - 1)
+            number += 1
+            previous, since = (before[3], max(now[0], before[0])) if before else (None, now[0])
+            yield Correction(*key, year, now[3], previous, since, number)
         if corrected:
-            self.corrections.update((number,))
+            self.series.update((number, [(year, *record) for year, record in held.items()]))
 
     def close(self) -> None:
         pass
@@ -81,7 +76,7 @@ def land_corrections(records: DataFrame, folder: str) -> DataFrame:
     """
     spark = records.sparkSession
     before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKS_DB)  # the only store that keeps maps
+    spark.conf.set(PROVIDER, ROCKS_DB)  # the store that such state needs
     try:
         writer = change_corrections(records).writeStream.format("parquet").option("path", f"{folder}/corrections")
         writer.option("checkpointLocation", f"{folder}/state").trigger(availableNow=True).start().awaitTermination()
