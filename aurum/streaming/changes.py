@@ -8,6 +8,7 @@ any other record changes nothing. The result thus depends neither on the order n
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,19 +70,26 @@ def change_corrections(records: DataFrame) -> DataFrame:
     )
 
 
+@contextmanager
+def rocks_db(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in the store that a StatefulProcessor needs."""
+    before = spark.conf.get(PROVIDER)
+    spark.conf.set(PROVIDER, ROCKS_DB)
+    try:
+        yield
+    finally:
+        spark.conf.set(PROVIDER, before)
+
+
 def land_corrections(records: DataFrame, folder: str) -> DataFrame:
     """Add the corrections that newly arrived records cause to those under ``folder``, and return the current changes.
 
     The folder keeps the state, so calling this again goes on from it.
     """
     spark = records.sparkSession
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKS_DB)  # the store that such state needs
-    try:
+    with rocks_db(spark):
         writer = change_corrections(records).writeStream.format("parquet").option("path", f"{folder}/corrections")
         writer.option("checkpointLocation", f"{folder}/state").trigger(availableNow=True).start().awaitTermination()
-    finally:
-        spark.conf.set(PROVIDER, before)
     stored = spark.read.schema(CORRECTIONS).parquet(f"{folder}/corrections")
     fields = ["value", "previous_value", "percentage_change", "updated_at"]
     latest = F.max_by(F.struct(*fields), "correction").alias("latest")
