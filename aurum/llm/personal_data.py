@@ -1,8 +1,9 @@
 """Personal data in documents: fixed forms, and identifiers learnt from their contexts.
 
 Addresses, card and phone numbers are found by their form. They and long hexadecimal keys are the seeds
-of a bootstrap: the words before seeds become patterns, patterns and the identifier-like strings found
-behind them make up a graph, and scores go round it. A pattern is as good as the share of its strings
+of a bootstrap: what stands before seeds becomes a pattern, be it a name with a sign, as in `token =`, or the
+last two or three words, as in `passport number`. Patterns and the identifier-like strings found behind them
+make up a graph, and scores go round it. A pattern is as good as the share of its strings
 that count as identifiers; a string is as good as its best pattern. Strings that end above a bound are
 added as spans of kind `found`, wherever they stand. All steps are DataFrame operations.
 
@@ -38,9 +39,13 @@ PATTERNS = {
 _PART = r"[^\s\"'=:,;()<>\[\]{}|]"
 IDENTIFIER = rf"(?<!{_PART})(?={_PART}*[0-9]){_PART}{{8,}}+"
 SEED_KEY = "^(?=.*[a-f])(?=.*[0-9])[0-9a-f]{16,}$"
-BEFORE = r"(\p{L}+\s?[=:#]\s?[\"']?)$"  # the word that names a string and the signs between them
+BEFORE_LENGTH = 80
+NAMED = r"(\p{L}+\s?[=:#]\s?[\"']?)$"  # the word that names a string and the signs between them
+LAST_WORDS = r"(?<!\p{{L}})(\p{{L}}+(?:\s+\p{{L}}+){{{0}}})\s?[=:#]?\s?[\"'(]?$"
+PLAIN_WORDS = (2, 3)  # a single word without a sign stands before too many things
 
 SPAN = "array<struct<kind: string, start: int, end: int>>"
+MATCH = "start: int, end: int, value: string, before: string"
 
 
 def _digits(value: Column) -> Column:
@@ -66,66 +71,117 @@ CHECKS: dict[str, Callable[[Column], Column]] = {
 }
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` with the value worked out once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """The array cut into about as many blocks as a block has items, which keeps work on neighbours short in long arrays."""
+
+    def cut(every: Column) -> Column:
+        length = F.greatest(F.ceil(F.sqrt(F.size(every))), F.lit(1)).cast("int")
+        return F.transform(F.sequence(F.lit(1), F.greatest(F.size(every), F.lit(1)), length), lambda start: F.slice(every, start, length))
+
+    return _let(items, cut)
+
+
 def matches(text: Column, pattern: str) -> Column:
-    """All matches in order with their places and the 40 characters before: start, end, value, before."""
-    between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    """All matches in order with their places and the BEFORE_LENGTH characters before: start, end, value, before.
+
+    Places are summed up within blocks, then the blocks are moved to where they belong.
+    """
+    none = F.from_json(F.lit("[]"), f"array<struct<{MATCH}>>")
 
-    def place(so_far: Column, gap: Column, value: Column) -> Column:
-        start = so_far["at"] + F.length(gap)
-        end = start + F.length(value)
-        match = F.struct(start.alias("start"), end.alias("end"), value.alias("value"), F.right(gap, F.lit(40)).alias("before"))
+    def place(so_far: Column, step: Column) -> Column:
+        start = so_far["at"] + F.length(step["gap"])
+        end = start + F.length(step["value"])
+        match = F.struct(start.alias("start"), end.alias("end"), step["value"].alias("value"), F.right(step["gap"], F.lit(BEFORE_LENGTH)).alias("before"))
         return F.struct(end.alias("at"), F.concat(so_far["all"], F.array(match)).alias("all"))
 
-    none = F.from_json(F.lit("[]"), "array<struct<start: int, end: int, value: string, before: string>>")
-    steps = F.zip_with(F.slice(between, 1, F.size(found)), found, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-    placed = F.aggregate(
-        steps, F.struct(F.lit(0).alias("at"), none.alias("all")), lambda so_far, step: place(so_far, step["gap"], step["value"]), lambda done: done["all"]
-    )
-    return F.when(F.size(found) > 0, placed).otherwise(none)
+    def move(so_far: Column, block: Column) -> Column:
+        moved = F.transform(
+            block["all"],
+            lambda match: F.struct(
+                (match["start"] + so_far["at"]).alias("start"), (match["end"] + so_far["at"]).alias("end"), match["value"].alias("value"), match["before"].alias("before")
+            ),
+        )
+        return F.struct((so_far["at"] + block["at"]).alias("at"), F.concat(so_far["all"], F.array(moved)).alias("all"))
+
+    def placed(values: Column) -> Column:
+        gaps = F.slice(F.split(text, pattern, -1), 1, F.size(values))
+        steps = F.zip_with(gaps, values, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
+        blocks = F.transform(_blocks(steps), lambda block: F.aggregate(block, F.struct(F.lit(0).alias("at"), none.alias("all")), place))
+        start = F.struct(F.lit(0).alias("at"), F.slice(F.array(none), 1, 0).alias("all"))
+        return F.when(F.size(values) > 0, F.aggregate(blocks, start, move, lambda done: F.flatten(done["all"]))).otherwise(none)
+
+    return _let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
+
+
+def _patterns(before: Column) -> Column:
+    """Patterns that the words before a string form: its name with a sign, and the last two and three words."""
+    named = F.regexp_extract(before, NAMED, 1)
+    plain = [F.regexp_extract(before, LAST_WORDS.format(count - 1), 1) for count in PLAIN_WORDS]
+    texts = F.array(F.regexp_replace(named, r"\s", ""), *[F.regexp_replace(words, r"\s+", " ") for words in plain])
+    return F.transform(F.filter(texts, lambda words: words != ""), lambda words: F.xxhash64(F.lower(words)))
 
 
-def _pattern(before: Column) -> Column:
-    named = F.regexp_extract(before, BEFORE, 1)
-    return F.when(named != "", F.xxhash64(F.lower(F.regexp_replace(named, r"\s", ""))))
+def _outside(found: Column, spans: Column) -> Column:
+    """The matches that overlap none of the spans."""
+
+    def outside(blocks: Column) -> Column:
+        overlap = lambda one, other: (one["start"] < other["end"]) & (other["start"] < one["end"])
+        return F.filter(found, lambda match: ~F.exists(blocks, lambda block: overlap(block, match) & F.exists(block["spans"], lambda span: overlap(span, match))))
+
+    places = F.array_sort(F.transform(spans, lambda span: F.struct(span["start"].alias("start"), span["end"].alias("end"))))
+    bounds = lambda block: F.struct(block[0]["start"].alias("start"), F.array_max(block["end"]).alias("end"), block.alias("spans"))
+    return F.when(F.size(spans) > 0, _let(F.transform(_blocks(places), bounds), outside)).otherwise(found)
 
 
 def base_spans(docs: DataFrame) -> DataFrame:
-    """Spans of the fixed forms and all identifier-like strings of each document: doc_id, spans, strings."""
+    """Spans of the fixed forms and all strings that may be identifiers: doc_id, spans, strings."""
     text = F.col("text")
-    none = F.from_json(F.lit("[]"), SPAN)
+    none = F.from_json(F.lit("[]"), f"array<struct<kind: string, {MATCH}>>")
 
-    def spans(kind: str) -> Column:
+    def fixed(kind: str) -> Column:
         kept = F.filter(matches(text, PATTERNS[kind]), lambda match: CHECKS[kind](match["value"]))
-        return F.transform(kept, lambda match: F.struct(F.lit(kind).alias("kind"), match["start"].alias("start"), match["end"].alias("end")))
+        fields = ("start", "end", "value", "before")
+        return F.transform(kept, lambda match: F.struct(F.lit(kind).alias("kind"), *[match[name].alias(name) for name in fields]))
+
+    def strings(found: Column, is_base: bool) -> Column:
+        return F.transform(
+            found,
+            lambda match: F.struct(
+                match["start"].alias("start"),
+                match["end"].alias("end"),
+                F.xxhash64(match["value"]).alias("string"),
+                _patterns(match["before"]).alias("patterns"),
+                F.lit(is_base).alias("in_base"),
+                (F.lit(is_base) | match["value"].rlike(SEED_KEY)).alias("seed"),
+            ),
+        )
 
     has_digit = text.rlike("[0-9]")
     worth_reading = {"email": F.contains(text, F.lit("@")), "ip": has_digit, "card": has_digit, "phone": F.contains(text, F.lit("+"))}
     found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
-        "doc_id", "text", F.concat(*[F.when(worth_reading[kind], spans(kind)).otherwise(none) for kind in KINDS]).alias("spans")
+        "doc_id",
+        F.concat(*[F.when(worth_reading[kind], fixed(kind)).otherwise(none) for kind in KINDS]).alias("base"),
+        F.when(has_digit, matches(text, IDENTIFIER)).otherwise(F.from_json(F.lit("[]"), f"array<struct<{MATCH}>>")).alias("others"),
     )
-    overlaps = lambda match: F.exists("spans", lambda span: (span["start"] < match["end"]) & (match["start"] < span["end"]))
-    strings = F.transform(
-        matches(text, IDENTIFIER),
-        lambda match: F.struct(
-            match["start"].alias("start"),
-            match["end"].alias("end"),
-            F.xxhash64(match["value"]).alias("string"),
-            _pattern(match["before"]).alias("pattern"),
-            overlaps(match).alias("in_base"),
-            (overlaps(match) | match["value"].rlike(SEED_KEY)).alias("seed"),
-        ),
+    return found.select(
+        "doc_id",
+        F.transform("base", lambda match: F.struct(match["kind"].alias("kind"), match["start"].alias("start"), match["end"].alias("end"))).alias("spans"),
+        F.concat(strings(F.col("base"), True), strings(_outside(F.col("others"), F.col("base")), False)).alias("strings"),
     )
-    return found.select("doc_id", "spans", F.when(has_digit, strings).alias("strings"))
 
 
 def learn_strings(strings: DataFrame, rounds: int = ROUNDS, least_strings: int = LEAST_STRINGS) -> DataFrame:
     """Score the graph of patterns and strings: string, score.
 
-    `strings` has a row for each place: string, pattern (null without one), seed. Repeats of a pair
-    count once.
+    `strings` has a row for each place: string, patterns, seed. Repeats of a pair count once.
     """
     seeds = strings.groupBy("string").agg(F.max(F.col("seed").cast("double")).alias("seed"))
-    edges = strings.where("pattern is not null").select("pattern", "string").distinct()
+    edges = strings.select(F.explode("patterns").alias("pattern"), "string").distinct()
     scores = seeds.withColumnRenamed("seed", "score")
     for _ in range(rounds):
         patterns = (

@@ -150,6 +150,25 @@ def test_contexts_lead_to_unseen_identifiers_and_redaction(spark, scratch_dir):
     assert clean[10].text == "plain words" and clean[11].text is None and clean[0].same == "x"
 
 
+def test_plain_words_before_seeds_lead_to_identifiers(spark, scratch_dir):
+    names = ["ann", "bob", "cat", "dan", "eve", "fay"]
+    texts = [f"Please write to contact address {name}@mail.example today" for name in names]
+    texts += ["her contact  address: Pager-20417 rings", "the part number RX-2000-B9 fits", "contact Pager-99999", "again Pager-20417"]
+    found = personal_data.personal_data(table(spark, texts), f"{scratch_dir}/plain")
+    added = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans if s.kind == "found"] for r in found.collect()}
+    assert {i: values for i, values in added.items() if values} == {6: ["Pager-20417"], 9: ["Pager-20417"]}
+
+
+def test_a_long_text_full_of_identifiers(spark):
+    parts = [f"{i}@mail.example id{i:07d} +1 202 555 {i:04d}, é" for i in range(3000)]
+    text = " ".join(parts)
+    row = personal_data.base_spans(table(spark, [text])).first()
+    expected = [(kind, m.start(), m.end()) for kind, (pattern, holds) in PLAIN.items() for m in re.finditer(pattern, text) if holds(m[0])]
+    assert [tuple(span) for span in row.spans] == expected and len(expected) == 6000
+    others = [(s.start, s.end) for s in row.strings if not s.in_base]
+    assert others == [m.span() for m in re.finditer(r"id\d{7}", text)]
+
+
 def test_quality_sample_on_held_out_documents(spark, scratch_dir):
     good = [" ".join(prose(draw.randrange(5, 200))) for _ in range(300)]
     bad = ["##".join(prose(60)) if i % 2 else " ".join(["spam"] * 80) for i in range(60)]
