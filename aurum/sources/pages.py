@@ -36,7 +36,7 @@ def latest_fetches(pages: DataFrame, keys=("indicator_code", "request_year", "pa
 
 def classify(pages: DataFrame) -> DataFrame:
     """Adds status ('ok', 'error', 'no_records', 'unreadable'), records (count) and the parsed
-    metadata ``meta`` and ``recs`` (NULL unless ok).
+    metadata ``meta`` and ``recs`` (NULL unless ok, and where an element is not an object).
 
     The status checks use Spark's JSON path functions and the records go through ``from_json`` with
     the declared schema. Parsing each body once into a VARIANT and reading everything from it
@@ -59,14 +59,15 @@ def classify(pages: DataFrame) -> DataFrame:
     status = (
         F.when(is_ok, "ok").when(is_error, "error").when(is_empty, "no_records").otherwise("unreadable")
     )
-    return pages.withColumns(
+    return pages.withColumn("_recs", F.from_json(second, RECORD_SCHEMA)).withColumns(
         {
             "status": status,
             "records": F.when(is_ok, second_len).otherwise(F.lit(0)),
             "meta": F.when(is_ok, F.from_json(F.get_json_object(body, "$[0]"), META_SCHEMA)),
-            "recs": F.when(is_ok, F.from_json(second, RECORD_SCHEMA)),
+            # An array that holds anything but objects parses to NULL, or to an array with NULLs.
+            "recs": F.when(is_ok & ~F.exists("_recs", lambda rec: rec.isNull()), F.col("_recs")),
         }
-    )
+    ).drop("_recs")
 
 
 def page_records(pages: DataFrame) -> DataFrame:

@@ -46,6 +46,13 @@ def test_page_status_and_records(spark):
     assert recs[(1, 2)]["countryiso3code"] is None and recs[(2, 0)]["value"] == 2.0
 
 
+def test_a_page_with_anything_but_objects_has_no_records(spark):
+    records = [[None], [{"date": "2024"}, None], [1], [["a"]], [{"date": "2024", "value": None}], []]
+    pages = spark.createDataFrame([_page(i, json.dumps([{"page": 1}, found])) for i, found in enumerate(records)], PAGE)
+    assert [(r["page_id"], r["pos"], r["date"]) for r in page_records(pages).collect()] == [(4, 0, "2024")]
+    assert {r["page_id"]: r["records"] for r in classify(pages).collect()} == {0: 1, 1: 2, 2: 1, 3: 1, 4: 1, 5: 0}
+
+
 def test_spot_quote_labels(spark):
     rows = [
         (1, T, 200, '{"prev_close_price": 2436.4, "price": 2446.15}'),
