@@ -56,6 +56,14 @@ def test_fan_out_writes_the_others_when_one_output_fails(spark, scratch_dir):
     assert sorted(r["n"] for r in spark.read.parquet(location).collect()) == [1, 2, 3]
 
 
+def test_fan_out_reports_rows_without_reading_the_outputs(spark, scratch_dir):
+    rows = os.path.join(scratch_dir, "rows")
+    spark.createDataFrame([("a", 1), ("b", 2), ("b", 3)], "name string, n int").write.parquet(rows)
+    report = writers.fan_out(spark.read.parquet(rows), "name", os.path.join(scratch_dir, "fan"))
+    assert {tuple(r) for r in report.collect()} == {("a", "a_data", 1), ("b", "b_data", 2)}
+    assert all("/rows/" in file for file in report.inputFiles())
+
+
 def test_history_rule_is_counted_while_writing(spark, scratch_dir):
     from aurum.operators import history as hist
 
