@@ -53,3 +53,10 @@ def test_heavy_hitter_total_reuses_the_per_area_counts(spark):
     df = analytics.heavy_hitter_areas(spark, data_folder("sf0.001"))
     df.collect()
     assert "ReusedExchange" in plan_text(df)
+
+
+def test_repeated_records_are_counted_in_tasks_of_limited_size(spark, monkeypatch):
+    base = data_folder("sf0.001")
+    monkeypatch.setattr(feeds, "ROWS_PER_TASK", 100)
+    tasks = spark.read.parquet(f"{base}/indicator_values.parquet").count() // 100 + 1
+    assert f", {tasks}), REPARTITION_BY_NUM" in plan_text(feeds.landed_record_repeats(spark, base))
