@@ -22,9 +22,13 @@ LOAD = ["load_id", "indicator"]
 
 
 def loaded_values(records: DataFrame) -> DataFrame:
-    """Landed records, each once: load_id, pos, indicator, loaded_at, area, value."""
+    """Landed records, each once: load_id, pos, indicator, loaded_at, area, value.
+
+    The records of a load come together, so that its summary is made in one place.
+    """
     area = area_key("countryiso3code").alias("area")
-    return records.select("load_id", "pos", F.col("indicator.id").alias("indicator"), "loaded_at", area, "value").distinct()
+    rows = records.select("load_id", "pos", F.col("indicator.id").alias("indicator"), "loaded_at", area, "value")
+    return rows.repartition(*LOAD).distinct()
 
 
 def load_summaries(values: DataFrame) -> DataFrame:
@@ -86,6 +90,8 @@ def drift(summaries: DataFrame, values: DataFrame, folder: str) -> DataFrame:
 
 def load_drift_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every landed load of an indicator beside all earlier loads of it."""
-    values = loaded_values(Inputs(spark, base_dir).indicator_values())
     folder = work_folder(spark, "load-drift")
+    # Stored once, as the summaries, the list of loads and the shares all read them.
+    loaded_values(Inputs(spark, base_dir).indicator_values()).write.parquet(f"{folder}/values")
+    values = spark.read.parquet(f"{folder}/values")
     return drift(store_summaries(values, f"{folder}/summaries"), values, f"{folder}/judged")

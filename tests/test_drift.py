@@ -57,3 +57,9 @@ def test_a_new_load_is_judged_without_the_records_of_earlier_ones(spark, scratch
     row = drift.drift(summaries, load(3, 1000), f"{scratch_dir}/new").collect()
     assert len(row) == 1 and row[0].earlier_count == 200 and row[0].outside_share == 1.0  # 0 is below the earlier ones, the rest above
     assert drift.drift(summaries, spark.createDataFrame([], schema), f"{scratch_dir}/none").count() == 0
+
+
+def test_a_load_is_summarised_where_its_records_are(spark):
+    records = spark.read.parquet(f"{data_folder('sf0.001')}/indicator_values.parquet")
+    plan = drift.load_summaries(drift.loaded_values(records))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
