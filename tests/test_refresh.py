@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from aurum.operators.gold import MissingPriceError
 from aurum.plans import published, refresh
 from aurum.sinks import writers
+from aurum.sources import paths
 from tests.conftest import assert_matches_sql, data_folder
 
 
@@ -56,6 +57,24 @@ def test_fan_out_writes_the_others_when_one_output_fails(spark, scratch_dir):
     assert sorted(r["n"] for r in spark.read.parquet(location).collect()) == [1, 2, 3]
 
 
+def test_fan_out_writes_one_whole_file_per_output(spark, scratch_dir):
+    names = ["a", "é %b", 'c/d:"e"?', None, "f"]
+    rows = spark.createDataFrame([(name, i, i / 2) for i in range(300) for name in names], "name string, n int, half double")
+    location = os.path.join(scratch_dir, "fan")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "70")  # outputs go on from batch to batch
+    try:
+        writers.fan_out(rows, "name", location)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    stored = spark.read.parquet(location)
+    expected = rows.withColumn("output", F.concat("name", F.lit("_data")))
+    assert stored.schema == expected.schema
+    assert stored.exceptAll(expected).count() == expected.exceptAll(stored).count() == 0
+    folders = [entry for entry in os.listdir(location) if entry.startswith("output=")]
+    assert len(folders) == 5 and all(len(os.listdir(os.path.join(location, folder))) == 1 for folder in folders)
+    assert paths.is_complete(spark, location)
+
+
 def test_fan_out_reports_rows_without_reading_the_outputs(spark, scratch_dir):
     rows = os.path.join(scratch_dir, "rows")
     spark.createDataFrame([("a", 1), ("b", 2), ("b", 3)], "name string, n int").write.parquet(rows)
