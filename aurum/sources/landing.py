@@ -1,4 +1,4 @@
-"""Landing raw feed replies with a Python data source: one task per (dataset, year) request.
+"""Landing raw feed replies with a Python data source: the (dataset, year) requests are dealt among tasks.
 
 A feed is described by the address of its replies, in which ``{dataset}``, ``{year}`` and ``{page}`` stand for
 the request. A feed with ``{page}`` is read page by page, following the page count in the replies' metadata;
@@ -35,6 +35,7 @@ LANDED_SCHEMA = "indicator_code string, request_year int, page int, fetched_at t
 INDICATOR_PAGES = "{base}/{dataset}?date={year}&format=json&per_page={per_page}&page={page}"
 HEADER = "header."  # options that start so are request headers
 ABSENT_PAGES = 5  # missing pages in a row after which a request without a page count is over
+TASKS = 128  # tasks among which the requests are dealt
 ERROR_PAGES = 100  # error replies in a row after which a feed counts as down; its request is reported as failed
 
 
@@ -43,6 +44,13 @@ class Request(InputPartition):
         self.dataset, self.year = dataset, year
 
 
+class Requests(InputPartition):
+    """Requests that one task sends, one after the other."""
+
+    def __init__(self, requests: list[Request]):
+        self.requests = requests
+
+
 def address(options: dict, dataset: str, year: int, page: int) -> str:
     """Where the reply to one request is found."""
     parts = {"dataset": urllib.parse.quote(dataset, safe=""), "year": year, "page": page, "per_page": options.get("per_page", "50")}
@@ -103,7 +111,7 @@ class FeedReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = dict(options)
 
-    def partitions(self):
+    def requests(self) -> list[Request]:
         reqs = []
         for item in self.options.get("requests", "").split(","):
             if item.strip():
@@ -111,19 +119,28 @@ class FeedReader(DataSourceReader):
                 reqs.append(Request(dataset, int(year)))
         return reqs
 
-    def read(self, partition: Request):
+    def partitions(self) -> list[Requests]:
+        reqs = self.requests()
+        return [Requests(reqs[first::TASKS]) for first in range(min(TASKS, len(reqs)))]
+
+    def read(self, partition: Requests):
+        for request in partition.requests:
+            yield from self.replies(request)
+
+    def replies(self, request: Request):
+        """All replies to one request."""
         fetch = TRANSPORTS[self.options.get("transport", "http")]
         follows = "{page}" in self.options.get("url", INDICATOR_PAGES)
         page, last, absent, errors = 1, 0 if follows else 1, 0, 0
         # Any good reply tells the page count. Until one does, the next pages are tried as well.
         while page <= last or not last and absent < ABSENT_PAGES and errors < ERROR_PAGES:
-            status, body = fetch(self.options, partition.dataset, partition.year, page)
+            status, body = fetch(self.options, request.dataset, request.year, page)
             if follows:
                 last = max(last, announced_pages(body))
             missing = status in (0, 404) or not body.strip()
             absent, errors = (absent + 1, errors) if missing else (0, errors + 1)
             if last or status != 404 or page == 1:
-                yield (partition.dataset, partition.year, page, dt.datetime.now(dt.timezone.utc), status, body)
+                yield (request.dataset, request.year, page, dt.datetime.now(dt.timezone.utc), status, body)
             page += 1
 
 

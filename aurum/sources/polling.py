@@ -69,13 +69,13 @@ class PollingReader(DataSourceStreamReader):
     def partitions(self, start: dict, end: dict) -> list[Span]:
         span = start["until"], end["until"]
         if self.folder is None:
-            return [Span(*span, request=request) for request in FeedReader(self.options).partitions()]
+            return [Span(*span, request=request) for request in FeedReader(self.options).requests()]
         first, last = ((EPOCH + dt.timedelta(microseconds=at)).date().isoformat() for at in span)
         return [Span(*span, day=day) for day in self.days() if first <= day <= last]
 
     def read(self, partition: Span) -> Iterator[tuple]:
         if partition.request:
-            yield from ((None, *reply) for reply in FeedReader(self.options).read(partition.request))
+            yield from ((None, *reply) for reply in FeedReader(self.options).replies(partition.request))
             return
         folder = os.path.join(self.folder, DAY + partition.day)
         for name in sorted(f for f in os.listdir(folder) if not f.startswith((".", "_"))):

@@ -126,3 +126,15 @@ def test_amounts_are_read_from_stored_replies(spark):
     quotes = [(1, 200, '{"prev_close_price": 2000.5}'), (2, 503, '{"prev_close_price": 1.0}'), (3, 200, '{"error": "no"}')]
     prices = landed_prices(spark.createDataFrame(quotes, schema).selectExpr("*", "timestamp '2024-12-31 23:59:59' as requested_at"))
     assert {(r.reply_id, r.year, r.value) for r in prices.collect()} == {(1, 2024, 2000.5), (2, 2024, None), (3, 2024, None)}
+
+
+def test_many_requests_share_a_bounded_number_of_tasks(spark, scratch_dir):
+    # Made-up replies, one to every tenth request.
+    requests = [(f"EC.T{number}.USD", 2024) for number in range(300)]
+    for name, year in requests[::10]:
+        _save(scratch_dir, name, year, 1, json.dumps([{"page": 1, "pages": 1}, []]))
+    landed = land_feeds(spark, requests, "folder", scratch_dir)
+    assert landed.rdd.getNumPartitions() <= landing.TASKS
+    good = landed.where("http_status = 200").select("indicator_code").collect()
+    assert sorted(r[0] for r in good) == sorted(name for name, _ in requests[::10])
+    assert {r[0] for r in landed.select("indicator_code").collect()} == {name for name, _ in requests}
