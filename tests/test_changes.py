@@ -3,6 +3,9 @@
 import random
 from datetime import datetime, timedelta
 
+import pyarrow as pa
+
+from aurum.streaming import changes
 from aurum.streaming.changes import land_corrections
 from aurum.streaming.jobs import file_stream
 
@@ -49,3 +52,14 @@ def test_the_order_of_arrival_does_not_matter(spark, scratch_dir):
     for load_id, pos, *_, year, value, loaded_at in rows:
         latest[int(year)] = max(latest.get(int(year), ()), (loaded_at, load_id, pos, value), key=lambda r: r[:3])
     assert {year: found[:2] for (_, year), found in once.items()} == {y: (r[3], latest[y - 1][3] if y - 1 in latest else None) for y, r in latest.items()}
+
+
+def test_records_that_arrive_together_are_packed_by_series(monkeypatch):
+    monkeypatch.setattr(changes, "PACKED_ROWS", 40)
+    rows = [("EC.A" if i % 3 else None, f"X{i % 2}", 2000 + i, i, i, i, None if i == 7 else i / 2) for i in range(100)]
+    names = [*changes.KEYS, *changes.RECORD]
+    batches = [pa.RecordBatch.from_pylist([dict(zip(names, row)) for row in rows[at : at + 20]]) for at in range(0, 100, 20)]
+    found = [row for batch in changes.packed(iter(batches)) for row in batch.to_pylist()]
+    assert len(found) == 3 * 4  # four series, packed after 40, 80 and 100 records
+    records = [(row["indicator"], row["area"], *each) for row in found for each in zip(*(row[name] for name in changes.RECORD))]
+    assert sorted(records, key=lambda row: row[2]) == rows
