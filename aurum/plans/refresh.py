@@ -111,7 +111,13 @@ class Run:
         return new.unionByName(self.spark.read.parquet(f"{self.previous}/records/page_records")).distinct() if self.previous else new
 
     def merged(self) -> Inputs:
-        """The landed tables with the records of all pages among the indicator records."""
+        """The landed tables with the records of all pages among the indicator records.
+
+        Once the current values are written they stand in for the records they were found in.
+        """
+        if self.complete("records/indicator_values"):
+            current = self.read("records/indicator_values").withColumn("from_page", F.col("origin") == "page")
+            return Inputs(self.spark, self.inp, indicator_values=records.as_landed(current))
         return Inputs(self.spark, self.inp, indicator_values=feeds.with_page_landings(self.inp.indicator_values(), self.page_records()))
 
     # Steps ---------------------------------------------------------------------------
@@ -136,7 +142,7 @@ class Run:
     def records(self) -> None:
         """Write the records of all pages, then the current value of every key they and the landed ones give."""
         self.write("records", {"records/page_records": self.page_records()})
-        current = records.current_values(self.merged().indicator_values(), carry=("value", "country_name"))
+        current = records.current_with_rates(self.merged().indicator_values())
         origin = F.when(F.col("from_page"), "page").otherwise("landed").alias("origin")
         self.write("records", {"records/indicator_values": current.select("*", origin).drop("from_page")})
 

@@ -8,7 +8,7 @@ inferred, and JSON decoding makes escaped and unescaped Unicode equal.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Declared schema of one record of the indicator feed, and of a page's records array.
@@ -70,16 +70,24 @@ def classify(pages: DataFrame) -> DataFrame:
     ).drop("_recs")
 
 
+def good_records(body: str) -> Column:
+    """The typed records of a body that ``classify`` calls ok, as an array of one array; empty when it gives none.
+
+    The steps pass their result on as an array's element, so that each is worked out once however often the next uses it.
+    """
+    second = F.array(F.when(F.json_array_length(body).isNotNull(), F.get_json_object(body, "$[1]")))
+    parsed = F.transform(second, lambda text: F.when(F.json_array_length(text).isNotNull(), F.from_json(text, RECORD_SCHEMA)))
+    return F.filter(parsed, lambda recs: ~F.exists(recs, lambda rec: rec.isNull()))
+
+
 def page_records(pages: DataFrame) -> DataFrame:
     """One row per record of each good page, with its 0-based position in the page.
 
     Columns: page_id, indicator_code, indicator_name, request_year, page, fetched_at, pos,
     countryiso3code, country_id, country_name, date, value.
     """
-    c = classify(pages).where(F.col("status") == "ok")
-    rec = c.select(
-        "page_id", "indicator_code", "request_year", "page", "fetched_at", F.posexplode("recs").alias("pos", "r")
-    )
+    fetch = ["page_id", "indicator_code", "request_year", "page", "fetched_at"]
+    rec = pages.select(*fetch, F.explode(good_records("body")).alias("recs")).select(*fetch, F.posexplode("recs").alias("pos", "r"))
     return rec.select(
         "page_id",
         "indicator_code",

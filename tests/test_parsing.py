@@ -75,3 +75,11 @@ def test_spot_quote_labels(spark):
     }
     kg = {r["quote_id"]: r["usd_per_kg"] for r in parse_quotes(df).collect()}
     assert abs(kg[10] - 64301.493) < 1e-3
+
+
+def test_a_page_is_parsed_again_only_to_skip_pages_without_records(spark, capsys):
+    pages = spark.createDataFrame([_page(1, json.dumps([{"page": 1}, [{"date": "2024"}]]))], PAGE)
+    page_records(pages).explain("extended")
+    optimized = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0]
+    assert 1 <= optimized.count("from_json(") <= 2
+    assert optimized.count("get_json_object(") <= 2

@@ -205,3 +205,28 @@ def test_run_lands_configured_feed_first(spark, scratch_dir):
     # Only the area with both years reaches the published table.
     gold = spark.read.parquet(os.path.join(out, "gold/gdp_ppp")).where("country_iso3_code LIKE 'XZ%'").collect()
     assert [(r["country_iso3_code"], r["latest_gdp_ppp_dollars"], r["previous_gdp_ppp_dollars"]) for r in gold] == [("XZ3", 30.0, 15.0)]
+
+
+def test_later_steps_read_current_values_once_written(spark, scratch_dir):
+    from aurum.operators import fx
+    from aurum.sources.tables import Inputs
+
+    code, areas = "FX.LCU.USD.AVG", spark.createDataFrame([("AAA", "AAD"), ("BBB", "BBD")], "area_code string, currency_code string")
+    rows = [
+        (1, 0, code, "AAA", "2023", 2.0), (2, 0, code, "AAA", "2023", None),  # withdrawn, so the value before it counts
+        (1, 1, code, "BBB", "2023", 3.0), (2, 1, code, "BBB", "2023", 4.0), (1, 2, code, "BBB", "2024", None),
+        (1, 3, "EC.GDP.PPP.USD", "AAA", "2023", 5.0), (2, 3, "EC.GDP.PPP.USD", "AAA", "2023", None),
+    ]
+    landed = spark.createDataFrame(rows, "load_id long, pos int, id string, countryiso3code string, date string, value double").select(
+        "load_id", "pos", F.struct("id", F.lit("name").alias("value")).alias("indicator"),
+        F.struct(F.lit("A").alias("id"), F.lit("Area").alias("value")).alias("country"),
+        "countryiso3code", "date", "value", F.timestamp_seconds("load_id").alias("loaded_at"),
+    )
+    run = refresh.Run(spark, data_folder("sf0.001"), os.path.join(scratch_dir, "run"), 2024)
+    run.inp = Inputs(spark, run.base_dir, indicator_values=landed, indicator_pages=run.inp.indicator_pages().limit(0))
+    run.records()
+    merged = run.merged().indicator_values()
+    assert merged.inputFiles() and all("/records/indicator_values/" in file for file in merged.inputFiles())
+    rates = {tuple(r) for r in fx.exchange_rates(merged, areas).collect()}
+    assert rates == {tuple(r) for r in fx.exchange_rates(landed, areas).collect()} == {("AAD", 2023, 2.0), ("BBD", 2023, 4.0)}
+    assert [r["value"] for r in merged.where("indicator.id != 'FX.LCU.USD.AVG'").collect()] == [None]
