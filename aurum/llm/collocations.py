@@ -32,10 +32,14 @@ SHARDS = 2
 LEAST = 10  # occurrences that make a phrase a candidate
 LONGEST = 3
 INSIDE_PERCENT = 50  # a phrase is dropped if so much of it stands inside one longer candidate
-SLOTS = 1 << 24  # indexes of the table of phrases that have reached the least count
+SLOTS = 1 << 26  # indexes of the table of phrases that have reached the least count
+BLOCKS = 1 << 12  # parts of that table, each filled by one group
+KEY_BITS = 24  # what tells phrases of one block apart: their place in it, and more bits of their mark
+MORE_BITS = KEY_BITS - (SLOTS // BLOCKS - 1).bit_length()
 NEVER = 255
 SLICE_BYTES = 4 << 20
-COUNT_SCHEMA = "begin int, mark long, n long"
+PACKED_PLACES = 1 << 21
+COUNT_SCHEMA = "begin int, block int, keys binary, n binary"
 
 _codes = np.arange(256)
 LOWERED = np.where((_codes >= 65) & (_codes <= 90), _codes + 32, _codes).astype(np.uint8)
@@ -97,41 +101,68 @@ def by_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, Positions
                 yield lang, Positions(texts)
 
 
+def lists(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """A binary column of the rows of `values` (bytes), cut at the given starts."""
+    ends = np.append(starts, len(values)) * values.shape[1]
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(values.tobytes())])
+
+
+def packed_counts(begins: np.ndarray, marks: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """How often each mark occurs, in one row for each block and begin: 3 bytes for a phrase and 4 for its count."""
+    marks = marks.view(np.uint64)
+    keys = (marks & np.uint64(SLOTS - 1)) << np.uint64(MORE_BITS) | marks >> np.uint64(64 - MORE_BITS)
+    for begin in np.unique(begins):
+        different, n = np.unique(keys[begins == begin], return_counts=True)
+        blocks, starts = np.unique(different >> np.uint64(KEY_BITS), return_index=True)
+        low = different.astype("<u8").view(np.uint8).reshape(-1, 8)[:, : KEY_BITS // 8]
+        columns = [pa.repeat(pa.scalar(int(begin), pa.int32()), len(blocks)), pa.array(blocks.astype(np.int32))]
+        columns += [lists(low, starts), lists(n.astype("<i4").view(np.uint8).reshape(-1, 4), starts)]
+        yield pa.record_batch(columns, names=["begin", "block", "keys", "n"])
+
+
 def count_due(docs: DataFrame, scan: int, shards: int, longest: int, since: np.ndarray) -> DataFrame:
-    """Counts of the phrases that are due in one scan, with the scan in which their cycle began, not yet summed.
+    """Packed counts of the phrases that are due in one scan, with the scan in which their cycle began, not yet summed.
 
     `since` holds for each index the scan from which its phrases count as frequent.
     """
-    packed = zlib.compress(since.tobytes(), 1)
+    packed = pa.compress(since, "zstd", asbytes=True)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        since = np.frombuffer(zlib.decompress(packed), np.uint8)
+        since = np.frombuffer(pa.decompress(packed, SLOTS, "zstd"), np.uint8)
+        begins, dues, places = [], [], 0
         for lang, found in by_slice(batches):
             shorter = None
             for length in range(1, longest + 1):
                 at, marks = found.runs(length), found.marks(lang, length)
                 known = since[marks & (SLOTS - 1)]
-                begin = np.zeros(len(at), np.int64) if shorter is None else np.maximum(shorter[at], shorter[at + 1]).astype(np.int64)
+                begin = np.zeros(len(at), np.uint8) if shorter is None else np.maximum(shorter[at], shorter[at + 1])
                 shorter = known
-                due = (begin <= scan) & (scan < begin + shards) & (known[at] == NEVER)
-                mark, first, n = np.unique(marks[at[due]], return_index=True, return_counts=True)
-                columns = [pa.array(begin[due][first].astype(np.int32)), pa.array(mark), pa.array(n)]
-                yield pa.record_batch(columns, names=["begin", "mark", "n"])
+                due = (begin <= scan) & (scan < begin.astype(np.int64) + shards) & (known[at] == NEVER)
+                begins.append(begin[due])
+                dues.append(marks[at[due]])
+                places += len(dues[-1])
+            if places >= PACKED_PLACES:
+                yield from packed_counts(np.concatenate(begins), np.concatenate(dues))
+                begins, dues, places = [], [], 0
+        if places:
+            yield from packed_counts(np.concatenate(begins), np.concatenate(dues))
 
     return docs.select("lang", "text").mapInArrow(count, COUNT_SCHEMA)
 
 
 def spell_out(docs: DataFrame, longest: int, flags: np.ndarray) -> DataFrame:
-    """Texts and counts of the phrases whose index is flagged, not yet summed over tasks."""
-    packed = zlib.compress(flags.tobytes(), 1)
+    """Texts and counts of the phrases whose index and those of all their parts are flagged, not yet summed over tasks."""
+    packed = pa.compress(flags, "zstd", asbytes=True)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        flags = np.frombuffer(zlib.decompress(packed), bool)
+        flags = np.frombuffer(pa.decompress(packed, SLOTS, "zstd"), bool)
         for lang, found in by_slice(batches):
             for length in range(longest + 1):
                 if length:
+                    flagged = flags[found.marks(lang, length) & (SLOTS - 1)]
+                    shorter = flagged if length == 1 else flagged & shorter[:-1] & shorter[1:]
                     at = found.runs(length)
-                    phrases, n = found.spelt(at[flags[found.marks(lang, length)[at] & (SLOTS - 1)]], length)
+                    phrases, n = found.spelt(at[shorter[at]], length)
                 else:
                     phrases, n = pa.array([""]), np.array([len(found.ids)])
                 same = [pa.repeat(lang, len(n)), pa.repeat(pa.scalar(length, pa.int32()), len(n))]
@@ -142,19 +173,20 @@ def spell_out(docs: DataFrame, longest: int, flags: np.ndarray) -> DataFrame:
 
 def reached(counts: DataFrame, least: int) -> np.ndarray:
     """A flag for each index, set where a phrase has reached the least count: SLOTS bits, whatever the input."""
-    slot = F.col("mark").bitwiseAND(SLOTS - 1) + 1
-    blocks = (
-        counts.groupBy("mark")
-        .agg(F.sum("n").alias("n"))
-        .where(F.col("n") >= least)
-        .groupBy(F.bitmap_bucket_number(slot).alias("block"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits"))
-    )
-    flags = np.zeros(SLOTS, bool)
-    for block, bits in blocks.collect():
-        held = np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little")
-        flags[(block - 1) * len(held) : block * len(held)] = held
-    return flags
+
+    def flag(block: pa.Table) -> pa.Table:
+        low = np.frombuffer(b"".join(block["keys"].to_pylist()), np.uint8).reshape(-1, KEY_BITS // 8)
+        keys = np.pad(low, ((0, 0), (0, 4 - KEY_BITS // 8))).view("<u4").ravel()
+        different, place = np.unique(keys, return_inverse=True)
+        n = np.bincount(place, np.frombuffer(b"".join(block["n"].to_pylist()), "<i4"))
+        flags = np.zeros(SLOTS // BLOCKS, bool)
+        flags[different[n >= least] >> MORE_BITS] = True
+        return pa.table({"block": block["block"][:1], "bits": pa.array([np.packbits(flags).tobytes()])})
+
+    flags = np.zeros((BLOCKS, SLOTS // BLOCKS), bool)
+    for block, bits in counts.select("block", "keys", "n").groupBy("block").applyInArrow(flag, "block int, bits binary").collect():
+        flags[block] = np.unpackbits(np.frombuffer(bits, np.uint8))
+    return flags.ravel()
 
 
 def frequent_phrases(docs: DataFrame, folder: str, least: int, longest: int, shards: int) -> DataFrame:

@@ -6,7 +6,10 @@ All texts and pages are made up for the tests.
 import random
 import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from aurum.llm import collocations, spelling_variants, web_archives
@@ -61,6 +64,20 @@ def test_collocations_of_no_documents(spark, scratch_dir):
     assert collocations.collocations(docs, f"{scratch_dir}/phrases").collect() == []
 
 
+def test_counts_of_different_phrases_take_few_bytes(spark, scratch_dir):
+    docs = spark.createDataFrame([("en", " ".join(f"w{i}" for i in range(200_000)))], "lang string, text string")
+    never = np.full(collocations.SLOTS, collocations.NEVER, np.uint8)
+    collocations.count_due(docs, 0, 1, 1, never).write.parquet(f"{scratch_dir}/counts")
+    assert sum(f.stat().st_size for f in Path(f"{scratch_dir}/counts").glob("*.parquet")) < 5 * 200_000
+
+
+def test_phrases_with_a_rare_part_are_not_spelt_out(spark):
+    docs = spark.createDataFrame([("en", "ab cd ef gh")], "lang string, text string")
+    flags = np.ones(collocations.SLOTS, bool)
+    flags[collocations.Positions(pa.array(["cd"])).marks("en", 1) & (collocations.SLOTS - 1)] = False
+    assert {r.phrase for r in collocations.spell_out(docs, 3, flags).collect()} == {"", "ab", "ef", "gh", "ef gh"}
+
+
 def one_apart(a, b):
     short, long = sorted((a, b), key=len)
     if len(short) == len(long):
